@@ -16,12 +16,20 @@ ColumnOrName = Column | str
 
 # Leading/trailing white space, in the Unicode sense.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Optional sign, digits, then an optional fractional part that is dropped.
-_WHOLE_NUMBER = r"^([+-]?\d+)(\.\d*)?$"
+# Optional edge white space and sign, digits, then an optional fractional part that is dropped.
+_WHOLE_NUMBER = r"(?U)^\s*([+-]?\d+)(\.\d*)?\s*$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # Token separators: every Unicode white-space character plus the four
-# information separators U+001C..U+001F, matching Python's str.split().
-TOKEN_SEPARATORS = r"(?U)[\s\x{1c}-\x{1f}]+"
+# information separators U+001C..U+001F, matching Python's str.split():
+# tab, line feed, vertical tab, form feed, carriage return, U+001C..U+001F,
+# space, next line, no-break space, ogham space mark, U+2000..U+200A,
+# line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.
+TOKEN_SEPARATORS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 _SECONDS_PER_DAY = 86400
 # Epoch seconds whose date fits 0001-01-01 .. 9999-12-31.
@@ -61,8 +69,7 @@ def lenient_integer(c: ColumnOrName, type_name: str = "bigint") -> Column:
     ``' 34 '`` gives 34, ``'25.7'`` gives 25; ``'x'``, ``''``, ``'E123'`` and
     NULL give NULL, as does a value outside the type's range.
     """
-    digits = F.regexp_extract(trimmed(c), _WHOLE_NUMBER, 1)
-    return F.when(digits != "", digits.try_cast(type_name))
+    return F.regexp_extract(_col(c), _WHOLE_NUMBER, 1).try_cast(type_name)
 
 
 def lenient_decimal(c: ColumnOrName, precision: int = 10, scale: int = 0) -> Column:
@@ -113,9 +120,14 @@ def is_weekend(d: ColumnOrName) -> Column:
 
 
 def tokens(text: ColumnOrName) -> Column:
-    """Distinct white-space separated tokens of a text, as an array."""
-    parts = F.split(_col(text), TOKEN_SEPARATORS)
-    return F.array_distinct(F.array_remove(parts, ""))
+    """Distinct white-space separated tokens of a text, as an array.
+
+    Every separator is first mapped to a plain space with ``translate`` (a
+    character table, far cheaper than a Unicode regular expression), then the
+    text is split on spaces.
+    """
+    spaced = F.translate(_col(text), TOKEN_SEPARATORS, " " * len(TOKEN_SEPARATORS))
+    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
 
 
 def strike_factor(n: ColumnOrName) -> Column:

@@ -50,14 +50,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     JSON numbers become text and then whole numbers; invalid JSON gives NULL
     fields. The record timestamp is the message time.
     """
-    parsed = F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA)
     extra = [c for c in ("partition", "offset") if c in records.columns]
+    # json_tuple parses each value once, as a generator the optimizer cannot duplicate.
+    fields = F.json_tuple(F.col("value").cast("string"), "sender", "receiver", "message").alias(
+        "sender", "receiver", "message"
+    )
     return (
-        records.select(parsed.alias("m"), F.col("timestamp").alias("msg_timestamp"), *extra)
+        records.select(fields, F.col("timestamp").alias("msg_timestamp"), *extra)
         .select(
-            lenient_integer(F.col("m.sender"), "bigint").alias("sender_id"),
-            lenient_integer(F.col("m.receiver"), "bigint").alias("receiver_id"),
-            F.col("m.message").alias("msg_text"),
+            lenient_integer("sender", "bigint").alias("sender_id"),
+            lenient_integer("receiver", "bigint").alias("receiver_id"),
+            F.col("message").alias("msg_text"),
             "msg_timestamp",
             *extra,
         )

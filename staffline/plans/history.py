@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from staffline.operators import periods as pr
 from staffline.operators import staff as sf
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, history, staged_periods
-from staffline.plans.staff import load_employees
 
 
 def stage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ def open_period_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest personal record per employee joined with the current role and pay."""
-    people = sf.latest_records(load_employees(spark, data_dir))
+    loaded = sf.employees_to_write(sf.typed_employees(daily_runs(spark, data_dir, "staff_feed")))
+    people = sf.latest_records(loaded)
     roles = pr.current_roles(history(spark, data_dir))
     return people.join(roles, "emp_id", "left").select(
         "emp_id", "name", "age", "designation", "start_date", "salary"

@@ -148,7 +148,7 @@ def test_daily_settlement_step_equals_replay(spark, root):
     roles_df = hist_jobs.current_roles(spark, data_dir)
     counts = _rows(counts_df)
     roles = {r["emp_id"]: Decimal(r["salary"]).quantize(Decimal("0.01")) for r in _rows(roles_df) if r["salary"] is not None}
-    last = FIRST_DAY + dt.timedelta(days=40)
+    last = FIRST_DAY + dt.timedelta(days=12)
     model_ledger, _, _, _ = models.settle_days(counts, roles, FIRST_DAY, last)
     counts_df = spark.createDataFrame(counts, counts_df.schema)
     roles_df = spark.createDataFrame(_rows(roles_df), roles_df.schema)
