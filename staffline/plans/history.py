@@ -73,7 +73,7 @@ def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def null_designation_actives(spark: SparkSession, data_dir: str) -> DataFrame:
+def headcount_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active history rows whose NULL designation fails the headcount key."""
     return pr.null_designation_actives(history(spark, data_dir))
 
