@@ -119,15 +119,20 @@ def is_weekend(d: ColumnOrName) -> Column:
     return F.dayofweek(_col(d)).isin(1, 7)
 
 
-def tokens(text: ColumnOrName) -> Column:
-    """Distinct white-space separated tokens of a text, as an array.
+def token_list(text: ColumnOrName) -> Column:
+    """White-space separated tokens of a text in order, repeats kept.
 
     Every separator is first mapped to a plain space with ``translate`` (a
     character table, far cheaper than a Unicode regular expression), then the
     text is split on spaces.
     """
     spaced = F.translate(_col(text), TOKEN_SEPARATORS, " " * len(TOKEN_SEPARATORS))
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def tokens(text: ColumnOrName) -> Column:
+    """Distinct white-space separated tokens of a text, as an array."""
+    return F.array_distinct(token_list(text))
 
 
 def strike_factor(n: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.functions.columns import lenient_integer, tokens
+from staffline.functions.columns import lenient_integer, token_list, tokens
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -40,8 +40,26 @@ def word_list(lists: DataFrame, name: str) -> DataFrame:
 
 
 def flag_words(lists: DataFrame, marked: str = "marked", vocab: str = "vocab") -> DataFrame:
-    """Words present in both lists, compared exactly (case, white space and form matter)."""
-    return word_list(lists, marked).intersect(word_list(lists, vocab))
+    """Words present in both lists, compared exactly (case, white space and form matter).
+
+    One aggregate over the exploded lists (partial on the map side) instead of
+    two distincts and an intersect.
+    """
+    arr = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    words = (
+        lists.where(F.col("list_name").isin(marked, vocab))
+        .select("list_name", F.explode(arr).alias("word"))
+        .where(F.col("word").isNotNull())
+    )
+    return (
+        words.groupBy("word")
+        .agg(
+            F.max(F.col("list_name") == marked).alias("_in_marked"),
+            F.max(F.col("list_name") == vocab).alias("_in_vocab"),
+        )
+        .where(F.col("_in_marked") & F.col("_in_vocab"))
+        .select("word")
+    )
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -74,9 +92,10 @@ def inline_words(words: DataFrame, limit: int = INLINE_WORD_LIMIT) -> list[str]
     Word lists are small configuration files; the bound is checked before
     anything is brought to the driver.
     """
-    if words.limit(limit + 1).count() > limit:
+    found = words.limit(limit + 1).collect()
+    if len(found) > limit:
         return None
-    return sorted(r.word for r in words.collect())
+    return sorted(r.word for r in found)
 
 
 def flag_expression(words: list[str]) -> Column:
@@ -84,7 +103,7 @@ def flag_expression(words: list[str]) -> Column:
     if not words:
         return F.lit(False)
     arr = F.array(*[F.lit(w) for w in words])
-    return F.coalesce(F.arrays_overlap(tokens("msg_text"), arr), F.lit(False))
+    return F.coalesce(F.arrays_overlap(token_list("msg_text"), arr), F.lit(False))
 
 
 def moderate(messages: DataFrame, words: DataFrame, words_inline: list[str] | None = None) -> DataFrame:

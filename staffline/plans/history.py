@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators import periods as pr
 from staffline.operators import staff as sf
-from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, history, staged_periods
+from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, history, staged_once, staged_periods
 
 
 def stage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def merge_periods(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_D
 
 def merge_periods_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """History under the original value-based duplicate delete."""
-    return pr.merge_history_as_written(staged_periods(spark, data_dir))
+    return pr.merge_history_as_written(staged_once(spark, data_dir))
 
 
 def headcount_report(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
     """Daily upserted headcount: each designation keeps the count of the last day it was counted."""
-    intervals = pr.active_intervals(staged_periods(spark, data_dir, last_day=last_day))
+    intervals = pr.active_intervals(staged_once(spark, data_dir, last_day))
     return pr.upsert_headcount_over_days(intervals, last_day)
 
 

@@ -10,7 +10,7 @@ from staffline.operators import leave as lv
 from staffline.operators import messages as msg
 from staffline.operators import periods as pr
 from staffline.operators import strikes as st
-from staffline.session import use_utc
+from staffline.session import materialize, use_utc
 from staffline.sources import feeds
 
 # The span of daily runs a backfill covers unless told otherwise.
@@ -49,8 +49,13 @@ def staged_periods(
     return pr.top_salary_per_period(typed)
 
 
+def staged_once(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
+    """Staged batches computed once; the history plans read them from several branches."""
+    return materialize(staged_periods(spark, data_dir, last_day=last_day))
+
+
 def history(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
-    return pr.merge_history(staged_periods(spark, data_dir, last_day=last_day))
+    return pr.merge_history(staged_once(spark, data_dir, last_day))
 
 
 def flag_words(spark: SparkSession, data_dir: str) -> DataFrame:

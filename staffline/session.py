@@ -38,3 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    For an intermediate read by several branches of one plan; a reliable
+    checkpoint survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
