@@ -124,13 +124,13 @@ def status_conflicts(typed_runs: DataFrame) -> DataFrame:
         .groupBy("run_day", "emp_id", "date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("status").alias("_known"),
             F.max(F.col("status").isNull().cast("int")).alias("_has_null"),
             F.array_sort(F.collect_set("status")).alias("statuses"),
             pick.alias("_pick"),
         )
     )
-    return grouped.where(F.col("_known") + F.col("_has_null") >= 2).select(
+    # the set of known statuses is bounded per key, so its size replaces a distinct count
+    return grouped.where(F.size("statuses") + F.col("_has_null") >= 2).select(
         "run_day",
         "emp_id",
         "date",
