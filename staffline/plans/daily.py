@@ -134,14 +134,19 @@ def load_leave_span(spark: SparkSession, data_dir: str, root: str, first_day=FIR
     _write_leave(lv.clean_leave(feeds.with_run_day(table(spark, data_dir, "leave_feed"), first_day, last_day)), root)
 
 
+LEAVE_SCHEMA = "emp_id bigint, date date, status string, run_day date"
+EMPLOYEE_SCHEMA = "name string, age int, emp_id bigint, processed_date date"
+
+
 def stored_employees(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/employees").select("name", "age", "emp_id", "processed_date")
+    return spark.read.schema(EMPLOYEE_SCHEMA).parquet(f"{root}/employees")
 
 
 def stored_leave(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Live and archive tables as of ``as_of``: live rows of past years read as archived."""
-    live = spark.read.parquet(f"{root}/leave")
-    archived = spark.read.parquet(f"{root}/leave_archive")
+    # explicit schemas: a table whose runs wrote no row yet still reads as empty
+    live = spark.read.schema(LEAVE_SCHEMA).parquet(f"{root}/leave")
+    archived = spark.read.schema(LEAVE_SCHEMA).parquet(f"{root}/leave_archive")
     expired = lv.is_past_year(F.col("date"), F.lit(as_of))
     return live.where(F.col("run_day") <= F.lit(as_of)).select(
         "emp_id", "date", "status", F.when(expired, "archive").otherwise("leave").alias("stored_in")
@@ -225,3 +230,66 @@ def rerun_after_failure_base(spark: SparkSession, data_dir: str) -> tuple[str, D
     load_employees_span(spark, data_dir, root)
     load_leave_span(spark, data_dir, root)
     return root, stored_employees(spark, root)
+
+
+# ------------------------------------------------------ strike settlement
+
+LEDGER_SCHEMA = "employee_id bigint, strike_count bigint, last_strike_date timestamp, salary decimal(23,2), new_salary decimal(23,2)"
+LADDER_SCHEMA = "employee_id bigint, strike_count int, last_strike_date date, salary decimal(23,2), " + ", ".join(
+    f"sc_{k} decimal(23,2)" for k in range(1, 10)
+)
+TERMINATED_SCHEMA = "employee_id bigint, terminated_on date"
+
+
+def start_strike_state(spark: SparkSession, root: str, day_before: dt.date) -> None:
+    """Write an empty ledger, ladder and termination list as the state after ``day_before``."""
+    for name, schema in (("ledger", LEDGER_SCHEMA), ("ladder", LADDER_SCHEMA), ("terminated", TERMINATED_SCHEMA)):
+        sinks.write_snapshot(spark.createDataFrame([], schema), root, name, day_before)
+
+
+def settle_strikes_day(
+    spark: SparkSession, data_dir: str, root: str, day: dt.date, roles: DataFrame, rebase: bool = False
+) -> None:
+    """Settle one day over the stored state of the day before and store the new state.
+
+    Reads only that day's records (the time range reaches the scan), writes the
+    ledger, ladder and termination list as the day's snapshots, and closes the
+    active periods of people terminated that day in a ``strikes`` step snapshot
+    of the history when one exists for the day. A rerun reads the same previous
+    state and replaces the same snapshots.
+    """
+    from staffline.operators import messages as msg
+    from staffline.operators import strikes as st
+    from staffline.plans.inputs import flag_words
+
+    use_utc(spark)
+    prev = day - dt.timedelta(days=1)
+    ledger = sinks.read_snapshot(spark, root, "ledger", prev)
+    ladder = sinks.read_snapshot(spark, root, "ladder", prev)
+    terminated = sinks.read_snapshot(spark, root, "terminated", prev)
+    start = dt.datetime.combine(day, dt.time())
+    records = table(spark, data_dir, "message_records").where(
+        (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))
+    )
+    counts = msg.daily_strike_counts(msg.moderate(msg.parse_records(records), flag_words(spark, data_dir)))
+    next_ledger, next_ladder, newly = st.settle_day(
+        ledger, ladder, terminated.select("employee_id"), counts, roles, day, rebase=rebase
+    )
+    sinks.write_snapshot(next_ledger, root, "ledger", day)
+    sinks.write_snapshot(next_ladder, root, "ladder", day)
+    ended = newly.select("employee_id", F.lit(day).alias("terminated_on"))
+    sinks.write_snapshot(terminated.unionByName(ended), root, "terminated", day)
+
+
+def strike_days(
+    spark: SparkSession, data_dir: str, root: str, first_day: dt.date, last_day: dt.date, roles: DataFrame
+) -> DataFrame:
+    """Settle every day from ``first_day`` to ``last_day`` in order; returns the last ledger.
+
+    Each day's state is written before the next day reads it, so the plan never
+    grows with the number of days and a failed day can be rerun on its own.
+    """
+    start_strike_state(spark, root, first_day - dt.timedelta(days=1))
+    for day in feeds.day_span(first_day, last_day):
+        settle_strikes_day(spark, data_dir, root, day, roles)
+    return sinks.read_snapshot(spark, root, "ledger", last_day)

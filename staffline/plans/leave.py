@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators import leave as lv
 from staffline.operators import yearly as yr
+from staffline.plans import daily
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, holiday_dates, leave_runs, live_leave, table
 from staffline.session import new_work_dir
 from staffline.sources import sinks
@@ -19,9 +20,16 @@ def clean_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     return lv.clean_leave(table(spark, data_dir, "leave_feed"))
 
 
-def load_leave(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
-    """Live and archive tables after the daily runs through ``as_of``, tagged ``stored_in``."""
-    return lv.stored_leave(leave_runs(spark, data_dir, FIRST_DAY, as_of), as_of)
+def load_leave(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY, root: str | None = None) -> DataFrame:
+    """Live and archive tables after the daily runs through ``as_of``, tagged ``stored_in``.
+
+    All runs are written in one job into the live and archive tables,
+    partitioned by run day (a rerun of a day replaces only that day), and the
+    tables are read back as of ``as_of``: live rows of past years read as archived.
+    """
+    root = root or new_work_dir(spark, "leave")
+    daily.load_leave_span(spark, data_dir, root, FIRST_DAY, as_of)
+    return daily.stored_leave(spark, root, as_of)
 
 
 def load_leave_supersede(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:

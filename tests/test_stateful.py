@@ -164,3 +164,16 @@ def test_daily_settlement_step_equals_replay(spark, root):
         day += dt.timedelta(days=1)
     expected = bag([(e, r["count"], r["last"], r["salary"], models.penalty(r["salary"], r["count"])) for e, r in model_ledger.items()])
     assert spark_bag(ledger) == expected
+
+
+def test_stored_daily_settlement_equals_replay(spark, root, tmp_path):
+    """Settling day by day through stored snapshots gives the one-pass ledger of the same span."""
+    from staffline.plans import daily
+    from staffline.plans.inputs import strike_state
+
+    data_dir = f"{root}/sf0.01"
+    last = FIRST_DAY + dt.timedelta(days=6)
+    roles = hist_jobs.current_roles(spark, data_dir)
+    ledger = daily.strike_days(spark, data_dir, str(tmp_path), FIRST_DAY, last, roles)
+    expected = st.ledger_of(strike_state(spark, data_dir, last))
+    assert spark_bag(ledger) == spark_bag(expected)
