@@ -23,7 +23,7 @@ def test_plan_stays_in_the_jvm(spark, root, name):
 
 
 def test_filters_reach_the_scan(spark, root):
-    plan = leave.load_leave(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    plan = leave.load_leave_supersede(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_time), GreaterThanOrEqual(file_time" in plan
 
 
