@@ -133,3 +133,22 @@ def late_files(feeds: dict[str, DataFrame]) -> DataFrame:
 def day_span(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
     n = (last_day - first_day).days
     return [first_day + dt.timedelta(days=i) for i in range(n + 1)]
+
+
+def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of a landing folder with their modification time and size, without reading contents.
+
+    Selecting only metadata columns of the ``binaryFile`` source keeps the
+    file bodies unread; the result feeds the arrival window or the newest-file choice.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(F.col("path").alias("file_name"), F.col("modificationTime").alias("file_time"), "length")
+    )
+
+
+def newest_landing_file(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row table naming the newest file of a folder; an empty folder gives no row."""
+    return latest_file_name(list_landing_files(spark, folder))

@@ -67,3 +67,36 @@ def write_topic_records(records: DataFrame, path: str, kafka_options: dict[str,
         records.write.format("kafka").options(**kafka_options).save()
     else:
         records.write.mode("overwrite").json(path)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Scan a database table, split into ranges of ``partition_column`` when bounds are given."""
+    if partition_column:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=properties,
+        )
+    return spark.read.jdbc(url, table, properties=properties)
+
+
+def overwrite_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace a staging or report table, keeping its definition (truncate, not drop)."""
+    df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=properties)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    df.write.jdbc(url, table, mode="append", properties=properties)

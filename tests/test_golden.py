@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -230,3 +231,13 @@ def test_message_files_and_topic_records(spark, body):
     assert rows == [("f", 0, "12", "3", None), ("f", 1, "a", None, "hi")]
     values = [json.loads(r.value) for r in msg.encode_messages(outbox).collect()]
     assert values == [{"sender": 12, "receiver": "3", "message": None}, {"sender": "a", "receiver": None, "message": "hi"}]
+
+
+def test_landing_file_listing(spark, tmp_path):
+    for i, name in enumerate(["a.csv", "b.csv"]):
+        p = tmp_path / name
+        p.write_text("emp_id\n1\n")
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+    listed = feeds.list_landing_files(spark, str(tmp_path))
+    assert listed.count() == 2
+    assert feeds.newest_landing_file(spark, str(tmp_path)).first().file_name.endswith("b.csv")
