@@ -88,7 +88,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def fit_quality(measured: DataFrame, labels: DataFrame, most: int = LABELLED) -> Trees:
     """Fit trees to ``labels`` (``doc_id``, ``quality`` 0 or 1), to ``most`` of them at the most, chosen by a hash of the id."""
     known = measured.join(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
-    rows = known.orderBy(F.xxhash64("doc_id"), "quality").limit(most).select(*SHARES, "quality").toPandas()
+    place = F.xxhash64("doc_id")
+    share = F.lit(min(1.0, most / max(1, known.count())))
+    rows = known.where(F.pmod(place, F.lit(1 << 40)) <= share * (1 << 40)).orderBy(place, "quality").limit(most).select(*SHARES, "quality").toPandas()
     if rows.empty:
         return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 1.0)
     return fit(rows[list(SHARES)].to_numpy(), rows["quality"].to_numpy(float), np.array(list(SHARES.values())))
