@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staffline.llm.run_index import covered, repeated_windows
 from staffline.llm.spread import map_groups
-from staffline.llm.texts import flat, mix, ragged_sum, slice_hashes, text_chunks
+from staffline.llm.texts import CHUNK_BYTES, flat, mix, ragged_sum, slice_hashes, squeezed, text_chunks, unsqueezed
 
 LENGTH = 50
 #: Bytes of the seed that each string of ``LENGTH`` is filed under.
@@ -66,19 +66,17 @@ def _parts(hashes: np.ndarray, bits: int) -> list[int]:
     return [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
 
 
-def _columns(table: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds.items()]
-
-
-_ENTRY = {"hashes": "<u8", "docs": "<i8", "starts": "<i4", "counts": "<i4"}
+#: What tells a stretch of strings that share a seed, besides the seed's hash.
+_ENTRY = {"docs": "<i8", "starts": "<i4", "counts": "<i2"}
 
 
 def _repeated_seeds(docs: DataFrame, bits: int) -> DataFrame:
-    """Stretches ``(doc_id, start, n, seed)`` whose seed more than one document has.
+    """Stretches ``(doc_id, stretch)`` whose seed more than one document has.
 
-    A chunk of documents knows the seeds that several of its own share: it tells the
-    part that counts a seed of one of them only, so a passage that very many documents
-    have sends one entry for each chunk.
+    A stretch is one integer: 22 leading bits of the seed's hash, its number of strings
+    in 10 bits, and its start. A chunk of documents knows the seeds that several of its
+    own share: it tells the part that counts such a seed of one of them only, so a
+    passage that very many documents have sends one entry for each chunk.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,116 +87,133 @@ def _repeated_seeds(docs: DataFrame, bits: int) -> DataFrame:
             text = np.searchsorted(offsets, starts, "right") - 1
             order = np.argsort(hashes, kind="stable")
             starts, counts, hashes, text = starts[order], counts[order], hashes[order], text[order]
-            group = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
+            group = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)])
             size = np.diff(np.append(group, len(hashes)))
-            shared = np.repeat(np.maximum.reduceat(text, group) > np.minimum.reduceat(text, group), size) if len(group) else np.zeros(0, bool)
-            first = np.zeros(len(hashes), bool)
+            several = np.maximum.reduceat(text, group) > np.minimum.reduceat(text, group) if len(group) else np.zeros(0, bool)
+            shared, first = np.repeat(several, size), np.zeros(len(hashes), bool)
             first[group] = True
-            ids = batch.column("doc_id").to_numpy()[text]
-            values = (hashes, ids, (starts - offsets[text]).astype("<i4"), counts.astype("<i4"))
+            values = (hashes, batch.column("doc_id").to_numpy()[text], starts - offsets[text], counts)
             rows = []
-            for settled, some in ((False, ~shared), (True, shared)):
+            for settled, known, some in ((False, False, ~shared), (False, True, shared & first), (True, False, shared)):
                 cut = [v[some] for v in values]
-                edges = _parts(cut[0], bits) if not settled else [0, len(cut[0])]
-                rows += [((k if not settled else turn) % (1 << bits), settled, False, *(v[a:b].tobytes() for v in cut)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-            heard = [v[shared & first] for v in values]
-            edges = _parts(heard[0], bits)
-            rows += [(k, False, True, *(v[a:b].tobytes() for v in heard)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+                edges = [0, len(cut[0])] if settled else _parts(cut[0], bits)
+                for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                    if b > a:
+                        steps = squeezed(np.diff(cut[0][a:b], prepend=np.uint64(0)))
+                        others = (squeezed(v[a:b].astype(t)) for v, t in zip(cut[1:], _ENTRY.values()))
+                        rows.append((turn % (1 << bits) if settled else k, settled, known, steps, *others))
             turn += 1
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "settled", "known", *_ENTRY])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "settled", "known", "steps", *_ENTRY])
 
     def match(table: pa.Table) -> pa.Table:
-        hashes, docs_, starts, counts = _columns(table, _ENTRY)
-        sizes = np.array([len(h.as_py()) // 8 for h in table["hashes"]])
+        steps, sizes = unsqueezed(table["steps"], "<u8")
+        hashes = np.cumsum(steps, dtype=np.uint64)
+        begins = np.cumsum(sizes) - sizes
+        hashes -= np.repeat(hashes[begins] - steps[begins], sizes)
+        docs_, starts, counts = (unsqueezed(table[c], t)[0] for c, t in _ENTRY.items())
         settled, known = (np.repeat(table[c].to_numpy(), sizes) for c in ("settled", "known"))
-        asked = np.flatnonzero(~settled)
-        order = asked[np.argsort(hashes[asked], kind="stable")]
+        order = np.flatnonzero(~settled)
+        order = order[np.argsort(hashes[order], kind="stable")]
         keep = settled.copy()
         if len(order):
-            sorted_ = hashes[order]
-            group = np.flatnonzero(np.concatenate([[True], sorted_[1:] != sorted_[:-1]]))
-            size = np.diff(np.append(group, len(order)))
+            group = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
             several = np.maximum.reduceat(docs_[order], group) > np.minimum.reduceat(docs_[order], group)
             several |= np.maximum.reduceat(known[order], group)
-            keep[order] = np.repeat(several, size) & ~known[order]
-        return pa.table({"doc_id": docs_[keep], "start": starts[keep], "n": counts[keep], "seed": hashes[keep].view(np.int64)})
+            keep[order] = np.repeat(several, np.diff(np.append(group, len(order)))) & ~known[order]
+        stretch = (hashes[keep] >> np.uint64(42) << np.uint64(42)).view(np.int64) | (counts[keep].astype(np.int64) << 32) | starts[keep]
+        return pa.table({"doc_id": docs_[keep], "stretch": stretch})
 
-    sent = docs.mapInArrow(send, "part long, settled boolean, known boolean, hashes binary, docs binary, starts binary, counts binary")
-    return map_groups(sent, "part", match, "doc_id long, start int, n int, seed long", rows=1)
+    sent = docs.mapInArrow(send, "part long, settled boolean, known boolean, steps binary, docs binary, starts binary, counts binary")
+    return map_groups(sent, "part", match, "doc_id long, stretch long", rows=1)
 
 
 def _spans(found: DataFrame, bits: int) -> DataFrame:
-    """Spans ``(doc_id, start, end)`` that strings of smaller documents cover, from texts with their repeated seeds.
+    """Spans ``(doc_id, span)`` that strings of smaller documents cover, from texts with their repeated seeds.
 
     Fragments of text go to the part of their seed, where an index tells the smallest
     document of each string. Of equal fragments in a chunk only those of the smallest
-    document go; the others are covered whole.
+    document go; the others are covered whole. A span is one integer, its start and length.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=4 * CHUNK_BYTES):
+            batch = batch.filter(pc.is_valid(batch.column("found")))
             data, offsets = flat(batch.column("text").to_pylist())
             lists = batch.column("found")
-            fields = [pc.struct_field(lists.flatten(), i).to_numpy(zero_copy_only=False) for i in range(3)]
             text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            begin = np.minimum(offsets[text] + fields[0], offsets[text + 1])
-            end = np.minimum(begin + fields[1] + LENGTH - 1, offsets[text + 1])
-            ids, hashes = batch.column("doc_id").to_numpy()[text], fields[2].view(np.uint64)
+            stretch = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            begin = np.minimum(offsets[text] + (stretch & 0xFFFFFFFF), offsets[text + 1])
+            end = np.minimum(begin + ((stretch >> 32) & 0x3FF) + LENGTH - 1, offsets[text + 1])
+            part = (stretch.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+            ids, local = batch.column("doc_id").to_numpy()[text], begin - offsets[text]
             same = slice_hashes(data, begin, end)
             order = np.lexsort((ids, same))
-            group = np.concatenate([[True], same[order][1:] != same[order][:-1]])[: len(order)]
-            least = np.repeat(ids[order][group], np.diff(np.append(np.flatnonzero(group), len(order))))
+            group = np.flatnonzero(np.concatenate([[True], same[order][1:] != same[order][:-1]])[: len(order)])
             later = np.zeros(len(ids), bool)
-            later[order] = ids[order] > least
+            later[order] = ids[order] > np.repeat(ids[order][group], np.diff(np.append(group, len(order))))
             rows = []
-            own, local = ids[later], (begin - offsets[text])
             if later.any():
-                rows.append((turn % (1 << bits), b"", b"", own.tobytes(), local[later].astype("<i4").tobytes(), (end - begin)[later].astype("<i4").tobytes()))
+                rows.append((turn % (1 << bits), None, squeezed(ids[later]), squeezed(local[later].astype("<i4")), squeezed((end - begin)[later].astype("<i4"))))
             sent = np.flatnonzero(~later)
-            sent = sent[np.argsort(hashes[sent], kind="stable")]
-            edges, raw = _parts(hashes[sent], bits), data.tobytes()
-            for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                if b > a:
-                    i = sent[a:b]
-                    fragments = b"".join([raw[x:y] for x, y in zip(begin[i].tolist(), end[i].tolist())])
-                    rows.append((k, fragments, same[i].tobytes(), ids[i].tobytes(), local[i].astype("<i4").tobytes(), (end - begin)[i].astype("<i4").tobytes()))
+            sent = sent[np.argsort(part[sent], kind="stable")]
+            edges, raw = np.searchsorted(part[sent], np.arange((1 << bits) + 1)), data.tobytes()
+            for k in np.flatnonzero(np.diff(edges)).tolist():
+                i = sent[edges[k] : edges[k + 1]]
+                fragments = np.frombuffer(b"".join([raw[x:y] for x, y in zip(begin[i].tolist(), end[i].tolist())]), np.uint8)
+                rows.append((k, squeezed(fragments), squeezed(ids[i]), squeezed(local[i].astype("<i4")), squeezed((end - begin)[i].astype("<i4"))))
             turn += 1
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "text", "same", "docs", "starts", "sizes"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "text", *_FRAGMENT])
+
+    def read(table: pa.Table) -> list[np.ndarray]:
+        return [unsqueezed(table[c], t)[0] for c, t in _FRAGMENT.items()]
 
     def match(table: pa.Table) -> pa.Table:
-        whole = np.array([not t.as_py() for t in table["text"]])
-        out = [_columns(table.filter(pa.array(whole)), {"docs": "<i8", "starts": "<i4", "sizes": "<i4"})]
-        rest, part = table.filter(pa.array(~whole)), table["part"].to_numpy()[~whole]
+        out = [read(table.filter(pc.is_null(table["text"])))]
+        rest = table.filter(pc.is_valid(table["text"]))
+        part = rest["part"].to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else []
         for a, b in zip(cuts[:-1], cuts[1:]):
-            data, same, ids, starts, sizes = _columns(rest.slice(a, b - a), {"text": "u1", "same": "<u8", "docs": "<i8", "starts": "<i4", "sizes": "<i4"})
-            ends = np.cumsum(sizes, dtype=np.int64)
-            order = np.lexsort((ids, same))
-            new = np.concatenate([[True], same[order][1:] != same[order][:-1]])
-            kind = np.empty(len(order), np.int64)
-            kind[order] = np.cumsum(new) - 1
-            distinct = order[new]
-            begins = ends - sizes
-            flags = repeated_windows(data, begins[distinct], ends[distinct], ids[distinct], LENGTH)
-            offsets = np.concatenate([[0], np.cumsum(sizes[distinct], dtype=np.int64)])
-            fragment, start, end = covered(flags, offsets, LENGTH)
-            spans = np.concatenate([[0], np.cumsum(np.bincount(fragment, minlength=len(distinct)))])
-            mine = ids == ids[distinct][kind]
-            n = np.where(mine, np.diff(spans)[kind], 1)
-            who = np.repeat(np.arange(len(ids)), n)
-            which = np.arange(len(who)) - np.repeat(np.cumsum(n) - n, n) + spans[kind[who]]
-            which = np.minimum(which, max(len(start) - 1, 0))
-            from_, to = (start[which], end[which]) if len(start) else (np.zeros(len(who), np.int64),) * 2
-            from_, to = np.where(mine[who], from_, 0), np.where(mine[who], to, sizes[who])
-            out.append([ids[who], starts[who] + from_, to - from_])
-        docs_, starts, sizes = (np.concatenate(c) for c in zip(*out))
-        return pa.table({"doc_id": docs_.astype(np.int64), "start": starts.astype(np.int32), "end": (starts + sizes).astype(np.int32)})
-
-    sent = found.mapInArrow(send, "part long, text binary, same binary, docs binary, starts binary, sizes binary")
-    return map_groups(sent, "part", match, "doc_id long, start int, end int", rows=1)
+            out.append(_earlier(unsqueezed(rest["text"].slice(a, b - a), "u1")[0], *read(rest.slice(a, b - a))))
+        docs_, starts, sizes = (np.concatenate(c).astype(np.int64) for c in zip(*out))
+        return pa.table({"doc_id": docs_, "span": (starts << 32) | sizes})
+
+    sent = found.mapInArrow(send, "part long, text binary, docs binary, starts binary, sizes binary")
+    return map_groups(sent, "part", match, "doc_id long, span long", rows=1)
+
+
+_FRAGMENT = {"docs": "<i8", "starts": "<i4", "sizes": "<i4"}
+
+
+def _earlier(data: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Documents, starts and sizes of the spans of fragments that strings of smaller documents cover.
+
+    Equal fragments are indexed once, for the smallest document; those of others are covered whole.
+    """
+    ends = np.cumsum(sizes, dtype=np.int64)
+    begins = ends - sizes
+    same = slice_hashes(data, begins, ends)
+    order = np.lexsort((ids, same))
+    new = np.concatenate([[True], same[order][1:] != same[order][:-1]])
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    distinct = order[new]
+    flags = repeated_windows(data, begins[distinct], ends[distinct], ids[distinct], LENGTH)
+    offsets = np.concatenate([[0], np.cumsum(sizes[distinct], dtype=np.int64)])
+    fragment, start, end = covered(flags, offsets, LENGTH)
+    spans = np.concatenate([[0], np.cumsum(np.bincount(fragment, minlength=len(distinct)))])
+    first = np.flatnonzero(ids == ids[distinct][kind])
+    n = np.diff(spans)[kind[first]]
+    who = np.repeat(first, n)
+    which = np.arange(len(who)) - np.repeat(np.cumsum(n) - n, n) + spans[kind[who]]
+    later = np.flatnonzero(ids > ids[distinct][kind])
+    return (
+        np.concatenate([ids[who], ids[later]]),
+        np.concatenate([starts[who] + start[which], starts[later]]),
+        np.concatenate([end[which] - start[which], sizes[later]]),
+    )
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
@@ -212,13 +227,12 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     none and count for no others; rows with the same ``doc_id`` must have the same text
     and don't count for each other.
     """
-    n = docs.count()
-    bits = max(4, (n // 4000).bit_length())
+    bits = max(4, (docs.count() // 4000).bit_length())
     texts = docs.repartition("doc_id")
     found = _repeated_seeds(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), bits)
-    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "seed")).alias("found"))
-    spans = _spans(texts.join(found, "doc_id").select("doc_id", "text", "found"), bits + 2)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    found = found.groupBy("doc_id").agg(F.collect_list("stretch").alias("found"))
+    spans = _spans(texts.join(found, "doc_id", "left"), min(bits + 4, 22))
+    spans = spans.groupBy("doc_id").agg(F.collect_list("span").alias("repeats"))
     return texts.join(spans, "doc_id", "left")
 
 
@@ -226,7 +240,8 @@ def _removed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """The texts' bytes, their offsets, and which bytes go."""
     data, offsets = flat(batch.column("text").to_pylist())
     lists = batch.column("repeats")
-    start, end = (pc.struct_field(lists.flatten(), i).to_numpy(zero_copy_only=False) for i in range(2))
+    spans = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    start, end = spans >> 32, (spans >> 32) + (spans & 0xFFFFFFFF)
     n = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
     text = np.repeat(np.arange(batch.num_rows), n)
     depth = np.bincount(offsets[text] + start, minlength=len(data) + 1) - np.bincount(offsets[text] + end, minlength=len(data) + 1)

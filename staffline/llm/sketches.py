@@ -13,9 +13,8 @@ from base64 import b64decode, b64encode
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.spread import map_groups
@@ -77,33 +76,34 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return min(1.0, shared / distinct_shingles(a))
 
 
-def likeness(a: str, b: str) -> Column:
-    """``resemblance`` of two columns of sketches."""
+def sketched(batches: Iterator[pa.RecordBatch], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Replace text columns of Arrow batches by sketches; ``columns`` maps each to the name of its sketch."""
+    for batch in text_chunks(batches, next(iter(columns))):
+        done = {c: batch.column(c) for c in batch.schema.names if c not in columns}
+        for text, name in columns.items():
+            done[name] = pa.array(sketch_texts([t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]), pa.string())
+        yield pa.record_batch(done)
 
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([resemblance(decode(x), decode(y)) for x, y in zip(a, b)], dtype=float)
 
-    return compare(a, b)
+def with_likeness(batches: Iterator[pa.RecordBatch], pairs: dict[str, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """Add the ``resemblance`` of two columns of sketches under each name in ``pairs``."""
+    for batch in batches:
+        for name, (a, b) in pairs.items():
+            alike = [resemblance(decode(x), decode(y)) for x, y in zip(batch.column(a).to_pylist(), batch.column(b).to_pylist())]
+            batch = batch.append_column(name, pa.array(alike, pa.float64()))
+        yield batch
 
 
-def with_sketches(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Replace text columns by sketches: ``columns`` maps each text column to the name of its sketch.
+def with_sketches(df: DataFrame, columns: dict[str, str], pairs: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace text columns by sketches and add how alike ``pairs`` of sketches are.
 
     Null and wordless texts have the empty sketch. Rows are taken one by one, so
     repeated rows, ties and an empty table need no care.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, next(iter(columns))):
-            done = {c: batch.column(c) for c in kept}
-            for text, name in columns.items():
-                done[name] = pa.array(sketch_texts([t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]), pa.string())
-            yield pa.record_batch(done)
-
-    kept = [c for c in df.columns if c not in columns]
-    schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), *(f"`{n}` string" for n in columns.values())])
-    return df.mapInArrow(run, schema)
+    pairs = pairs or {}
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in columns]
+    schema = ", ".join([*kept, *(f"`{n}` string" for n in columns.values()), *(f"`{n}` double" for n in pairs)])
+    return df.mapInArrow(lambda batches: with_likeness(sketched(batches, columns), pairs), schema)
 
 
 def merge_sketches(parts: DataFrame, key: str, sketch: str = "fingerprint") -> DataFrame:

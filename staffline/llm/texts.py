@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 #: Text handled at once in a task; a longer single text is still taken whole.
 CHUNK_BYTES = 4_000_000
@@ -20,8 +21,8 @@ IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of text; the column becomes binary, null empty."""
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text; the column becomes binary, null empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = pc.fill_null(batch.column(at).cast(pa.binary()), b"")
@@ -30,7 +31,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -53,6 +54,18 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """An array's bytes in less room, for columns that move between tasks."""
+    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+
+
+def unsqueezed(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All arrays of a column of ``squeezed`` ones end to end, and the length of each."""
+    expand = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(expand(c), kind) for c in column.to_pylist()]
+    return np.concatenate([*parts, np.zeros(0, kind)]), np.array([len(x) for x in parts], np.int64)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers in which every input bit moves every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
