@@ -44,6 +44,8 @@ class RunIndex:
         left, owner = np.repeat(ends, sizes) - np.arange(n), np.repeat(documents, sizes)
         first = np.where(left >= length, owner, np.iinfo(np.int64).max)
         self.first_document = np.minimum.reduceat(first[order], self.class_start)
+        self.ends, self.begins = ends, ends - sizes + 1
+        self.sampled = ranks[np.maximum(ends - length, 0)].astype(np.int64)
         before = text[order - 1]
         starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         heads, sizes = before[starts].astype(np.int64), np.diff(np.append(starts, n))
@@ -63,24 +65,25 @@ class RunIndex:
         inside = np.minimum(wanted - self.keys[some], self.sizes[some])
         return np.where(run < 0, 0, self.before[some] + inside)
 
-    def first_documents(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def first_documents(self) -> np.ndarray:
         """For each byte of the text, the smallest document with the ``length`` bytes from there on.
 
-        All fragments are streamed from back to front, one byte a step. The match is
-        never longer than ``length``: falling back to the first suffix of the class drops
-        what lies beyond. Bytes with less than ``length`` to go get the largest integer.
+        All fragments are streamed together from back to front, one byte a step, from the
+        class sampled for each one's last string. The match is never longer than
+        ``length``: falling back to the first suffix of the class drops what lies beyond.
+        Bytes with less than ``length`` to go get the largest integer.
         """
         found = np.full(len(self.text), np.iinfo(np.int64).max)
-        order = np.argsort(starts - ends, kind="stable")
-        starts, ends = starts[order], ends[order]
-        sizes, at = ends - starts, np.zeros(len(starts), np.int64)
-        for done in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
-            live = int(np.searchsorted(-sizes, -done, "right"))
-            place = ends[:live] - done
-            classes = self.class_of[self.step(at[:live], self.text[place])]
-            at = self.class_start[classes]
-            if done >= self.length:
-                found[place] = self.first_document[classes]
+        strings = self.ends - self.begins - self.length + 1
+        order = np.argsort(-strings, kind="stable")
+        order = order[: np.count_nonzero(strings > 0)]
+        strings, place, classes = strings[order], self.ends[order] - self.length, self.sampled[order]
+        found[place] = self.first_document[classes]
+        for done in range(1, int(strings[0]) if len(strings) else 0):
+            live = int(np.searchsorted(-strings, -done, "left"))
+            place = place[:live] - 1
+            classes = self.class_of[self.step(self.class_start[classes[:live]], self.text[place])]
+            found[place] = self.first_document[classes]
         return found
 
 
@@ -95,7 +98,7 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc
     source = np.repeat(starts - begins, sizes + 1) + np.arange(stops[-1] + 1 if len(stops) else 0)
     text = data[np.minimum(source, len(data) - 1)]
     text[stops] = STOP
-    first = RunIndex(text, stops, documents, length).first_documents(begins, stops)
+    first = RunIndex(text, stops, documents, length).first_documents()
     own = np.ones(len(text), bool)
     own[stops] = False
     return (first < np.repeat(documents, sizes + 1))[own]
