@@ -8,7 +8,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
+#: Words encoded as one text.
+TOGETHER = 1_000
 
 
 class WordEncoder:
@@ -22,11 +24,21 @@ class WordEncoder:
     def __init__(self, path: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words, each with a leading space and without white space in it, encoded on lines of one text."""
+        lines = ["\n".join([" " + w for w in words[a : a + TOGETHER]]) for a in range(0, len(words), TOGETHER)]
+        out: list[bytes] = []
+        for ids in self._encode(lines):
+            cuts = np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end) * 4
+            out += [ids[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)])]
+        return out
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
@@ -35,8 +47,11 @@ class WordEncoder:
         parts = [t.split(" ") for t in texts]
         heads = self._encode([p.pop(0) for p in parts])
         new = [w for w in set().union(*parts) if w not in known]
-        known.update(zip(new, self._encode([" " + w for w in new])))
-        known.update((w, None) for w in new if not w or w[0].isspace())
+        whole = [w for w in new if w.split() == [w]]
+        known.update(zip(whole, self._encode_words(whole), strict=True))
+        spaced = [w for w in new if w not in known]
+        known.update(zip(spaced, self._encode([" " + w for w in spaced])))
+        known.update((w, None) for w in spaced if not w or w[0].isspace())
         out = []
         for text, head, words in zip(texts, heads, parts):
             try:
