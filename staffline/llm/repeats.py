@@ -40,7 +40,11 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     two = _joined(one, one, 1)
     four = _joined(two, two, 2)
     eight = _joined(four, four, 4)
-    hashes = mix(_joined(_joined(eight, eight, 8), four, 16))
+    del one, two
+    sixteen = _joined(eight, eight, 8)
+    del eight
+    hashes = mix(_joined(sixteen, four, 16))
+    del four, sixteen
     low = np.uint64(0xFFFFFF)
     least = (hashes & ~low) | (np.arange(len(hashes), dtype=np.uint64) & low)
     width, span = 1, LENGTH - SEED + 1
@@ -81,7 +85,7 @@ def _repeated_seeds(docs: DataFrame, bits: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=CHUNK_BYTES // 2):
             data, offsets = flat(batch.column("text").to_pylist())
             starts, counts, hashes = seeds(data, offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
