@@ -20,6 +20,8 @@ DEPTH = 6
 #: A context and its next byte are kept when they make up this share of the training bytes,
 #: so that no level of the trie has more than 1 / SHARE entries, whatever the corpus.
 SHARE = 2.0**-21
+#: Text of a parcel: long enough that its documents share most of their words.
+PARCEL_BYTES = 4_000_000
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -123,7 +125,7 @@ def train(docs: DataFrame, share: float = SHARE) -> list[Level]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=PARCEL_BYTES):
             keys, counts = np.unique(grams(*streams(batch.column("text").to_pylist()))[0], return_counts=True)
             keys, place = np.unique(np.concatenate([held[0], keys]), return_inverse=True)
             held = [keys, np.bincount(place, np.concatenate([held[1], counts])).astype(np.int64)]
@@ -152,7 +154,7 @@ def _parcels(docs: DataFrame, levels: list[Level]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcel = TaskContext.get().partitionId() << 32
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=PARCEL_BYTES):
             data, offsets = streams(batch.column("text").to_pylist())
             codes, cuts = grams(data, offsets)
             distinct, place = np.unique(codes, return_inverse=True)

@@ -85,7 +85,7 @@ def _repeated_seeds(docs: DataFrame, bits: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in text_chunks(batches, size=CHUNK_BYTES // 2):
+        for batch in text_chunks(batches, size=2 * CHUNK_BYTES):
             data, offsets = flat(batch.column("text").to_pylist())
             starts, counts, hashes = seeds(data, offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
@@ -142,7 +142,7 @@ def _spans(found: DataFrame, bits: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in text_chunks(batches, size=4 * CHUNK_BYTES):
+        for batch in text_chunks(batches, size=12 * CHUNK_BYTES):
             batch = batch.filter(pc.is_valid(batch.column("found")))
             data, offsets = flat(batch.column("text").to_pylist())
             lists = batch.column("found")

@@ -36,7 +36,7 @@ def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
     last = np.minimum(first + shingle_words, np.repeat(bounds[1:], shingles)) - 1
     raw, digest = data.tobytes(), xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(raw[a:b], 42) for a, b in zip(starts[first].tolist(), ends[last].tolist())), "<u8", len(first))
-    out, step = np.zeros(len(texts), np.uint64), 1 << 19
+    out, step = np.zeros(len(texts), np.uint64), 1 << 16
     votes = np.zeros((len(texts), 64), np.int64)
     for at in range(0, len(hashes), step):
         bits = np.unpackbits(hashes[at : at + step].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import zstandard
 
 #: Text handled at once in a task; a longer single text is still taken whole.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
