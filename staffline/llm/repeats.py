@@ -110,7 +110,7 @@ def _repeated_seeds(docs: DataFrame, bits: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "settled", "known", "steps", *_ENTRY])
 
-    def match(table: pa.Table) -> pa.Table:
+    def match_part(table: pa.Table) -> pa.Table:
         steps, sizes = unsqueezed(table["steps"], "<u8")
         hashes = np.cumsum(steps, dtype=np.uint64)
         begins = np.cumsum(sizes) - sizes
@@ -128,6 +128,11 @@ def _repeated_seeds(docs: DataFrame, bits: int) -> DataFrame:
         stretch = (hashes[keep] >> np.uint64(42) << np.uint64(42)).view(np.int64) | (counts[keep].astype(np.int64) << 32) | starts[keep]
         return pa.table({"doc_id": docs_[keep], "stretch": stretch})
 
+    def match(table: pa.Table) -> pa.Table:
+        part = table["part"].to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])).tolist()
+        return pa.concat_tables([match_part(table.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])])
+
     sent = docs.mapInArrow(send, "part long, settled boolean, known boolean, steps binary, docs binary, starts binary, counts binary")
     return map_groups(sent, "part", match, "doc_id long, stretch long", rows=1)
 
@@ -231,11 +236,11 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     none and count for no others; rows with the same ``doc_id`` must have the same text
     and don't count for each other.
     """
-    bits = max(4, (docs.count() // 4000).bit_length())
+    bits = max(4, (docs.count() // 1000).bit_length())
     texts = docs.repartition("doc_id")
     found = _repeated_seeds(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), bits)
     found = found.groupBy("doc_id").agg(F.collect_list("stretch").alias("found"))
-    spans = _spans(texts.join(found, "doc_id", "left"), min(bits + 4, 22))
+    spans = _spans(texts.join(found, "doc_id", "left"), min(bits + 2, 22))
     spans = spans.groupBy("doc_id").agg(F.collect_list("span").alias("repeats"))
     return texts.join(spans, "doc_id", "left")
 
