@@ -8,6 +8,8 @@ expression, so no Python worker is involved.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 MESSAGE_COLUMNS = ["sender_id", "receiver_id", "msg_text", "is_flagged", "msg_timestamp"]
+RECORD_VALUES = "array<struct<sender string, receiver string, message variant>>"
 # Above this many flag words the word set is matched with a join instead of an
 # inline array literal.
 INLINE_WORD_LIMIT = 20000
@@ -65,20 +68,21 @@ def flag_words(lists: DataFrame, marked: str = "marked", vocab: str = "vocab") -
 def parse_records(records: DataFrame) -> DataFrame:
     """Topic records to typed messages; records without a valid sender, receiver or text drop out.
 
-    JSON numbers become text and then whole numbers; invalid JSON gives NULL
-    fields. The record timestamp is the message time.
+    JSON numbers become text and then whole numbers. A value must be one JSON object
+    and nothing else, and its message a JSON string. The record timestamp is the message time.
     """
     extra = [c for c in ("partition", "offset") if c in records.columns]
-    # json_tuple parses each value once, as a generator the optimizer cannot duplicate.
-    fields = F.json_tuple(F.col("value").cast("string"), "sender", "receiver", "message").alias(
-        "sender", "receiver", "message"
-    )
+    # Inside brackets, text after the object makes the array invalid or longer than one. The
+    # generator and its lambda variable keep the optimizer from parsing a value twice.
+    listed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), RECORD_VALUES)
+    alone = F.transform(F.array(listed), lambda values: F.when(F.size(values) == 1, values[0]))
+    text = F.when(F.schema_of_variant("m.message") == "STRING", F.col("m.message").cast("string"))
     return (
-        records.select(fields, F.col("timestamp").alias("msg_timestamp"), *extra)
+        records.select(F.explode(alone).alias("m"), F.col("timestamp").alias("msg_timestamp"), *extra)
         .select(
-            lenient_integer("sender", "bigint").alias("sender_id"),
-            lenient_integer("receiver", "bigint").alias("receiver_id"),
-            F.col("message").alias("msg_text"),
+            lenient_integer("m.sender", "bigint").alias("sender_id"),
+            lenient_integer("m.receiver", "bigint").alias("receiver_id"),
+            text.alias("msg_text"),
             "msg_timestamp",
             *extra,
         )
@@ -102,8 +106,8 @@ def flag_expression(words: list[str]) -> Column:
     """True when a token of ``msg_text`` is one of ``words``; empty text is False."""
     if not words:
         return F.lit(False)
-    arr = F.array(*[F.lit(w) for w in words])
-    return F.coalesce(F.arrays_overlap(token_list("msg_text"), arr), F.lit(False))
+    # a set of literals: the cost of a token doesn't grow with the number of words
+    return F.coalesce(F.exists(token_list("msg_text"), lambda token: token.isin(words)), F.lit(False))
 
 
 def moderate(messages: DataFrame, words: DataFrame, words_inline: list[str] | None = None) -> DataFrame:
@@ -191,22 +195,26 @@ def approx_senders_by_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def retained_messages(moderated: DataFrame, as_of) -> DataFrame:
     """Messages left after the retention purge of ``as_of``: those dated ``as_of`` or later."""
-    return moderated.where(~F.coalesce(F.to_date("msg_timestamp") < F.lit(as_of), F.lit(False))).select(
-        *MESSAGE_COLUMNS
-    )
+    midnight = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
+    return moderated.where(F.col("msg_timestamp") >= F.lit(midnight)).select(*MESSAGE_COLUMNS)
 
 
 # ------------------------------------------------------------ message files
 
 
-OUTBOX_ELEMENT = T.ArrayType(MESSAGE_SCHEMA)
+OUTBOX_ELEMENTS = "array<string>"
+# VARIANT keeps strings strings and numbers numbers.
+PUBLISHED_VALUE = "sender variant, receiver variant, message variant"
 
 
 def read_message_files(outbox: DataFrame) -> DataFrame:
-    """One row per object of each file's JSON array, with its 0-based position."""
-    return outbox.select(
-        "file_name", F.posexplode(F.from_json(F.col("body"), OUTBOX_ELEMENT)).alias("position", "m")
-    ).select(
+    """One row per object of each file's JSON array, with its 0-based position.
+
+    A file is split first and each object parsed alone, so one odd object doesn't
+    lose its file. ``unreadable_files`` lists files that hold no JSON array.
+    """
+    elements = outbox.select("file_name", F.posexplode(F.from_json("body", OUTBOX_ELEMENTS)).alias("position", "element"))
+    return elements.withColumn("m", F.from_json("element", MESSAGE_SCHEMA)).select(
         "file_name",
         F.col("position").cast("int").alias("position"),
         F.col("m.sender").alias("sender"),
@@ -215,19 +223,18 @@ def read_message_files(outbox: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(outbox: DataFrame) -> DataFrame:
+    """Message files whose text isn't a JSON array; none of their messages can be read or published."""
+    return outbox.where(F.from_json("body", OUTBOX_ELEMENTS).isNull()).select(
+        "file_name", "file_time", F.length("body").cast("bigint").alias("characters")
+    )
+
+
 def encode_messages(outbox: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Topic records for every message object: no key, JSON value with exactly three fields.
 
-    The objects are parsed as VARIANT so strings stay strings and numbers stay
-    numbers; a missing or null field becomes JSON null.
+    Each object is parsed alone; a missing or null field becomes JSON null.
     """
-    elements = outbox.select(F.explode(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")).alias("e"))
-    value = F.to_json(
-        F.struct(
-            F.try_variant_get("e", "$.sender", "variant").alias("sender"),
-            F.try_variant_get("e", "$.receiver", "variant").alias("receiver"),
-            F.try_variant_get("e", "$.message", "variant").alias("message"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
+    elements = outbox.select(F.explode(F.from_json("body", OUTBOX_ELEMENTS)).alias("element"))
+    value = F.to_json(F.from_json("element", PUBLISHED_VALUE), {"ignoreNullFields": "false"})
     return elements.select(F.lit(topic).alias("topic"), value.alias("value"))

@@ -109,8 +109,8 @@ def load_employees_day(spark: SparkSession, data_dir: str, root: str, day: dt.da
     """Load the employee files of ``day``'s window; replaces that day's rows on a rerun."""
     runs = feeds.arrivals(table(spark, data_dir, "staff_feed"), day).withColumn("run_day", F.lit(day))
     typed = sf.typed_employees(runs)
-    sinks.replace_partitions(sf.employees_to_write(typed), f"{root}/employees", ["processed_date"])
-    sinks.replace_partitions(sf.employee_quarantine(typed), f"{root}/employee_quarantine", ["processed_date"])
+    sinks.replace_day(sf.employees_to_write(typed), f"{root}/employees", "processed_date", day)
+    sinks.replace_day(sf.employee_quarantine(typed), f"{root}/employee_quarantine", "processed_date", day)
 
 
 def load_employees_span(spark: SparkSession, data_dir: str, root: str, first_day=FIRST_DAY, last_day=LAST_DAY) -> None:
@@ -127,7 +127,9 @@ def _write_leave(typed_runs: DataFrame, root: str, prefer: str = lv.ACTIVE) -> N
 
 def load_leave_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> None:
     runs = feeds.arrivals(table(spark, data_dir, "leave_feed"), day).withColumn("run_day", F.lit(day))
-    _write_leave(lv.clean_leave(runs), root)
+    typed = lv.clean_leave(runs)
+    sinks.replace_day(lv.daily_live_rows(typed, lv.ACTIVE), f"{root}/leave", "run_day", day)
+    sinks.replace_day(lv.daily_archive_rows(typed), f"{root}/leave_archive", "run_day", day)
 
 
 def load_leave_span(spark: SparkSession, data_dir: str, root: str, first_day=FIRST_DAY, last_day=LAST_DAY) -> None:
@@ -252,11 +254,9 @@ def settle_strikes_day(
 ) -> None:
     """Settle one day over the stored state of the day before and store the new state.
 
-    Reads only that day's records (the time range reaches the scan), writes the
-    ledger, ladder and termination list as the day's snapshots, and closes the
-    active periods of people terminated that day in a ``strikes`` step snapshot
-    of the history when one exists for the day. A rerun reads the same previous
-    state and replaces the same snapshots.
+    Reads only that day's records (the time range reaches the scan) and writes the
+    ledger, ladder and termination list as the day's snapshots. A rerun reads the
+    same previous state and replaces the same snapshots.
     """
     from staffline.operators import messages as msg
     from staffline.operators import strikes as st
@@ -267,7 +267,7 @@ def settle_strikes_day(
     ledger = sinks.read_snapshot(spark, root, "ledger", prev)
     ladder = sinks.read_snapshot(spark, root, "ladder", prev)
     terminated = sinks.read_snapshot(spark, root, "terminated", prev)
-    start = dt.datetime.combine(day, dt.time())
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     records = table(spark, data_dir, "message_records").where(
         (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.operators import staff as sf
 from staffline.operators import yearly as yr
@@ -33,15 +34,25 @@ def employee_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.employee_quarantine(_typed_staff(spark, data_dir))
 
 
+def _store_upload(checked: DataFrame, newest: DataFrame, root: str, name: str, columns: list[str]) -> DataFrame:
+    """Add an upload's rows to a yearly table, bad ones to its quarantine; loading the file again replaces them.
+
+    Each upload has a partition of its own, named by a hash of its file name.
+    """
+    upload = newest.select(F.xxhash64("file_name").alias("upload")).first()
+    if upload:
+        part = f"upload={upload['upload']}"
+        checked.where("size(reasons) > 0").write.mode("overwrite").parquet(f"{root}/{name}_quarantine/{part}")
+        checked.where("size(reasons) = 0").select(columns).write.mode("overwrite").parquet(f"{root}/{name}/{part}")
+    return checked.sparkSession.read.schema(checked.select(columns).schema).parquet(f"{root}/{name}")
+
+
 def load_quotas(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Rows of the newest quota upload that pass the NOT NULL rules; the rest are quarantined."""
     newest = feeds.newest_file_rows(table(spark, data_dir, "quota_feed"))
     checked = yr.quota_reasons(yr.clean_quotas(newest))
     root = table_path or new_work_dir(spark, "quotas")
-    good = checked.where("size(reasons) = 0").select("emp_id", "leave_quota", "year")
-    checked.where("size(reasons) > 0").write.mode("append").parquet(f"{root}/quota_quarantine")
-    good.write.mode("append").parquet(f"{root}/quotas")
-    return spark.read.parquet(f"{root}/quotas")
+    return _store_upload(checked, newest, root, "quotas", ["emp_id", "leave_quota", "year"])
 
 
 def load_holidays(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -49,10 +60,7 @@ def load_holidays(spark: SparkSession, data_dir: str, table_path: str | None = N
     newest = feeds.newest_file_rows(table(spark, data_dir, "holiday_feed"))
     checked = yr.holiday_reasons(yr.clean_holidays(newest))
     root = table_path or new_work_dir(spark, "holidays")
-    good = checked.where("size(reasons) = 0").select("reason", "date")
-    checked.where("size(reasons) > 0").write.mode("append").parquet(f"{root}/holiday_quarantine")
-    good.write.mode("append").parquet(f"{root}/holidays")
-    return spark.read.parquet(f"{root}/holidays")
+    return _store_upload(checked, newest, root, "holidays", ["reason", "date"])
 
 
 def clean_quotas(spark: SparkSession, data_dir: str) -> DataFrame:

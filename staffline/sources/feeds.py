@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 
 def window_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime.combine(day, dt.time(0, 0))
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     return start + WINDOW_OPENS, start + WINDOW_CLOSES
 
 

@@ -18,14 +18,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
     The commit is atomic per job: a run stopped midway leaves no partial partition.
     """
+    # small days come from one task and give one file; only large ones are split
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
+def replace_day(df: DataFrame, path: str, column: str, day: dt.date) -> None:
+    """Write ``df``, the rows of one day, as that day's partition, also when there are none.
+
+    A dynamic overwrite leaves a partition for which no row comes; a rerun that
+    finds nothing must leave the day empty.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+
 def snapshot_path(root: str, table: str, day: dt.date, step: str = "final") -> str:
     return f"{root}/{table}/day={day.isoformat()}/step={step}"
 

@@ -89,9 +89,7 @@ def start_moderation(
     ``trigger`` defaults to a micro-batch every 30 seconds; tests and backfills
     pass ``{"availableNow": True}``.
     """
-    listed = msg.inline_words(words)
-    if listed is None:
-        raise ValueError("flag word set too large to inline in a streaming expression")
+    listed = sorted(r.word for r in words.collect())
     flagged = moderated_stream(records, listed)
     return (
         flagged.writeStream.foreachBatch(_append_batch(table_path))
@@ -126,9 +124,7 @@ def start_daily_counts(
     record still counts in its own day. State is one row per day, so it stays
     small; each batch rewrites the whole (small) result table.
     """
-    listed = msg.inline_words(words)
-    if listed is None:
-        raise ValueError("flag word set too large to inline in a streaming expression")
+    listed = sorted(r.word for r in words.collect())
     counts = (
         moderated_stream(records, listed)
         .groupBy(F.window("msg_timestamp", "1 day").alias("w"))
