@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staffline.llm.run_index import covered, repeated_windows
 from staffline.llm.spread import map_groups
-from staffline.llm.texts import CHUNK_BYTES, flat, mix, ragged_sum, slice_hashes, squeezed, text_chunks, unsqueezed
+from staffline.llm.texts import CHUNK_BYTES, flat, mix, ragged_sum, release_memory, slice_hashes, squeezed, text_chunks, unsqueezed
 
 LENGTH = 50
 #: Bytes of the seed that each string of ``LENGTH`` is filed under.
@@ -147,7 +147,7 @@ def _spans(found: DataFrame, bits: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in text_chunks(batches, size=12 * CHUNK_BYTES):
+        for batch in text_chunks(batches, size=6 * CHUNK_BYTES):
             batch = batch.filter(pc.is_valid(batch.column("found")))
             data, offsets = flat(batch.column("text").to_pylist())
             lists = batch.column("found")
@@ -185,6 +185,7 @@ def _spans(found: DataFrame, bits: int) -> DataFrame:
         part = rest["part"].to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else []
         for a, b in zip(cuts[:-1], cuts[1:]):
+            release_memory()
             out.append(_earlier(unsqueezed(rest["text"].slice(a, b - a), "u1")[0], *read(rest.slice(a, b - a))))
         docs_, starts, sizes = (np.concatenate(c).astype(np.int64) for c in zip(*out))
         return pa.table({"doc_id": docs_, "span": (starts << 32) | sizes})

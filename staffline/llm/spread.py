@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.llm.texts import release_memory
 from staffline.session import new_work_dir
 
 
@@ -45,6 +46,7 @@ def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], sc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, key, rows):
             yield from work(table).to_batches()
+            release_memory()
 
     return df.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
 

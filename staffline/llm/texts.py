@@ -6,6 +6,7 @@ which UTF-8 never uses inside another character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,13 @@ IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as idle workers would hold it beside the next stage's."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text; the column becomes binary, null empty."""
     for batch in batches:
@@ -34,6 +42,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        release_memory()
 
 
 def flat(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
