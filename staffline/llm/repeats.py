@@ -241,7 +241,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.repartition("doc_id")
     found = _repeated_seeds(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), bits)
     found = found.groupBy("doc_id").agg(F.collect_list("stretch").alias("found"))
-    spans = _spans(texts.join(found, "doc_id", "left"), min(bits + 2, 22))
+    spans = _spans(texts.join(found, "doc_id", "left"), min(bits + 3, 22))
     spans = spans.groupBy("doc_id").agg(F.collect_list("span").alias("repeats"))
     return texts.join(spans, "doc_id", "left")
 

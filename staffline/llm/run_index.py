@@ -12,8 +12,10 @@ def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``keys``, and each key's rank among the distinct ones."""
     order = np.argsort(keys)
     ordered = keys[order]
-    ranks = np.empty(len(keys), np.uint64)
-    ranks[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    new = np.concatenate([[False], ordered[1:] != ordered[:-1]])[: len(keys)]
+    del ordered
+    ranks = np.empty(len(keys), np.uint32)
+    ranks[order] = np.cumsum(new, dtype=np.uint32)
     return order, ranks
 
 
@@ -34,16 +36,20 @@ class RunIndex:
         known = 8
         while known < length:
             step = min(known, length - known)
-            later = np.zeros(n, np.uint64)
-            later[: n - step] = ranks[step:] + np.uint64(1)
-            order, ranks = _ranks((ranks << np.uint64(32)) | later)
+            both = ranks.astype(np.uint64) << np.uint64(32)
+            both[: n - step] |= ranks[step:] + np.uint64(1)
+            del order, ranks
+            order, ranks = _ranks(both)
+            del both
             known += step
-        classes = ranks[order].astype(np.int64)
+        order = order.astype(np.int32)
+        classes = ranks[order]
         self.class_of, self.class_start = classes, np.flatnonzero(np.concatenate([[True], classes[1:] != classes[:-1]]))
         sizes = np.diff(np.concatenate([[-1], ends]))
-        left, owner = np.repeat(ends, sizes) - np.arange(n), np.repeat(documents, sizes)
-        first = np.where(left >= length, owner, np.iinfo(np.int64).max)
+        first = np.repeat(documents, sizes)
+        first[np.repeat(ends.astype(np.int32), sizes) - np.arange(n, dtype=np.int32) < length] = np.iinfo(np.int64).max
         self.first_document = np.minimum.reduceat(first[order], self.class_start)
+        del first
         self.ends, self.begins = ends, ends - sizes + 1
         self.sampled = ranks[np.maximum(ends - length, 0)].astype(np.int64)
         before = text[order - 1]
@@ -98,6 +104,7 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc
     source = np.repeat(starts - begins, sizes + 1) + np.arange(stops[-1] + 1 if len(stops) else 0)
     text = data[np.minimum(source, len(data) - 1)]
     text[stops] = STOP
+    del source
     first = RunIndex(text, stops, documents, length).first_documents()
     own = np.ones(len(text), bool)
     own[stops] = False

@@ -24,6 +24,7 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uin
 
 def release_memory() -> None:
     """Give freed memory back to the system, as idle workers would hold it beside the next stage's."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
