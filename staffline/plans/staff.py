@@ -44,7 +44,7 @@ def _store_upload(checked: DataFrame, newest: DataFrame, root: str, name: str, c
         part = f"upload={upload['upload']}"
         checked.where("size(reasons) > 0").write.mode("overwrite").parquet(f"{root}/{name}_quarantine/{part}")
         checked.where("size(reasons) = 0").select(columns).write.mode("overwrite").parquet(f"{root}/{name}/{part}")
-    return checked.sparkSession.read.schema(checked.select(columns).schema).parquet(f"{root}/{name}")
+    return checked.sparkSession.read.schema(checked.select(columns).schema).parquet(f"{root}/{name}").select(columns)
 
 
 def load_quotas(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
