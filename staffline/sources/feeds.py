@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Scan header CSV files as text columns, bound by header name, with file metadata."""
-    raw = spark.read.csv(paths, header=True, inferSchema=False)
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        *[F.col(f"`{c}`") for c in raw.columns],
+    """Scan header CSV files as text columns, bound by header name, with file metadata.
+
+    Files may order their columns differently: those with the same header line are
+    read together, and a column that some files lack is NULL there.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value"
     )
+    # a file's first block is read by one task in order, so ``first`` is its header line
+    headers = lines.where("at = 0").groupBy("file").agg(F.first("value").alias("header"))
+    alike = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    if not alike:
+        raise ValueError(f"no CSV file with a header line in {paths}")
+
+    def scan(files: list[str]) -> DataFrame:
+        raw = spark.read.csv([unquote(f) for f in files], header=True, inferSchema=False)
+        return raw.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            *[F.col(f"`{c}`") for c in raw.columns],
+        )
+
+    parts = [scan(row["files"]) for row in alike]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def window_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:

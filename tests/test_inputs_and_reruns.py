@@ -73,3 +73,11 @@ def test_loading_a_yearly_file_again_adds_nothing(spark, root, tmp_path):
     for load in (staff.load_quotas, staff.load_holidays):
         first, again = (load(spark, f"{root}/sf0.001", str(tmp_path / "t")).count() for _ in range(2))
         assert first == again > 0
+
+
+def test_csv_columns_are_bound_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,age,emp_id\nAnn,30,7\n")
+    (tmp_path / "b c.csv").write_text("emp_id,name,age\n8,bob,41\n")
+    (tmp_path / "d.csv").write_text("emp_id,name\n9,\"Li, Wei\"\n")
+    rows = feeds.read_csv(spark, str(tmp_path)).select("emp_id", "name", "age").collect()
+    assert sorted(map(tuple, rows)) == [("7", "Ann", "30"), ("8", "bob", "41"), ("9", "Li, Wei", None)]
