@@ -152,8 +152,3 @@ def remove_penalty(salary: ColumnOrName, n: ColumnOrName) -> Column:
     """``round(salary / 0.9**n, 2)``: the inverse of :func:`apply_penalty`."""
     quotient = _col(salary).cast("decimal(23,2)") / strike_factor(n)
     return F.round(quotient, 2).cast("decimal(23,2)")
-
-
-def day_start(d: ColumnOrName) -> Column:
-    """Midnight at the start of a date, as a timestamp in the session zone."""
-    return _col(d).cast("timestamp")

@@ -315,3 +315,20 @@ def quota_balance(live: DataFrame, quotas_with_files: DataFrame, as_of: dt.date)
         F.coalesce(F.col("total_leaves_taken"), F.lit(0)).cast("bigint").alias("taken"),
         (F.col("leave_quota") - F.coalesce(F.col("total_leaves_taken"), F.lit(0))).cast("bigint").alias("remaining"),
     )
+
+
+def absences(live: DataFrame, roles: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per coming date and designation: people on leave, and all people in post.
+
+    ``live`` has one row per employee and date, ``roles`` one per employee.
+    """
+    away = (
+        live.where((F.col("status") == ACTIVE) & (F.col("date") > F.lit(as_of)))
+        .join(roles, "emp_id")
+        .groupBy("date", "designation")
+        .agg(F.count(F.lit(1)).alias("on_leave"))
+    )
+    posts = roles.groupBy(F.col("designation").alias("_post")).agg(F.count(F.lit(1)).alias("in_post"))
+    return away.join(posts, F.col("designation").eqNullSafe(F.col("_post"))).select(
+        "date", "designation", "on_leave", "in_post"
+    )

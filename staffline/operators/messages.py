@@ -31,17 +31,6 @@ INLINE_WORD_LIMIT = 20000
 DEFAULT_TOPIC = "staff-chat"
 
 
-def word_list(lists: DataFrame, name: str) -> DataFrame:
-    """Distinct strings of the JSON array held by list ``name`` (one JSON document per file)."""
-    arr = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
-    return (
-        lists.where(F.col("list_name") == name)
-        .select(F.explode(arr).alias("word"))
-        .where(F.col("word").isNotNull())
-        .distinct()
-    )
-
-
 def flag_words(lists: DataFrame, marked: str = "marked", vocab: str = "vocab") -> DataFrame:
     """Words present in both lists, compared exactly (case, white space and form matter).
 

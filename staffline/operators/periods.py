@@ -26,10 +26,6 @@ DESIGNATION_MAX_CHARS = 255
 HISTORY_COLUMNS = ["emp_id", "designation", "start_date", "end_date", "salary", "status", "processed_date"]
 
 
-def salary_type(scale: int) -> str:
-    return "decimal(10,0)" if scale == 0 else f"decimal({10 + scale},{scale})"
-
-
 def period_status(end_date: Column) -> Column:
     """ACTIVE exactly when the period has no end date; a future end is already INACTIVE."""
     return F.when(end_date.isNull(), ACTIVE).otherwise(INACTIVE)
@@ -462,3 +458,32 @@ def open_period_conflicts(history: DataFrame) -> DataFrame:
         )
         .where(F.col("open_rows") >= 2)
     )
+
+
+def turnover(history: DataFrame) -> DataFrame:
+    """Per month with a change: people who joined, people who left, and those in post at its end.
+
+    A person joins on their first start and leaves on their last end, unless a row has
+    no end. The running total passes one row per month, however many people there are.
+    """
+    people = (
+        history.where(F.col("emp_id").isNotNull())
+        .groupBy("emp_id")
+        .agg(
+            F.min("start_date").alias("joined_on"),
+            F.when(F.count_if(F.col("end_date").isNull()) == 0, F.max("end_date")).alias("left_on"),
+        )
+        .where(F.col("joined_on").isNotNull())
+    )
+    events = F.array(
+        F.struct(F.col("joined_on").alias("on"), F.lit(1).alias("came"), F.lit(0).alias("went")),
+        F.struct(F.col("left_on").alias("on"), F.lit(0).alias("came"), F.lit(1).alias("went")),
+    )
+    months = (
+        people.select(F.inline(events))
+        .where(F.col("on").isNotNull())
+        .groupBy(F.trunc("on", "month").alias("month"))
+        .agg(F.sum("came").alias("joined"), F.sum("went").alias("left"))
+    )
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("in_post", F.sum(F.col("joined") - F.col("left")).over(upto))

@@ -7,6 +7,8 @@ rejected row carrying the list of rules it breaks, in a fixed order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,27 @@ def too_long(c: Column, limit: int) -> Column:
     return F.length(c) > limit
 
 
-def split_valid(df: DataFrame, reason_col: str = "reasons") -> tuple[DataFrame, DataFrame]:
-    """(rows breaking no rule, rows breaking at least one) of a frame with a reasons array."""
-    ok = df.where(F.size(reason_col) == 0).drop(reason_col)
-    bad = df.where(F.size(reason_col) > 0)
-    return ok, bad
+def unknown_ids(uses: dict[str, DataFrame], known: DataFrame, key: str) -> DataFrame:
+    """Ids that occur in ``uses`` but not in ``known``, with the rows each use has of them.
+
+    The rows are counted before any shuffle, so an id in very many rows costs no more.
+    """
+    counted = reduce(
+        DataFrame.unionByName,
+        [rows.select(key, *[F.lit(int(use == name)).alias(name) for name in uses]) for use, rows in uses.items()],
+    )
+    totals = counted.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.sum(name).alias(name) for name in uses])
+    return totals.join(known.select(key), key, "left_anti")
+
 
+def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of two or more rows (NULLs equal), with the number of rows and of distinct rows.
 
-def null_key_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose primary-key column is NULL."""
-    return df.where(F.col(key).isNull())
+    Equal rows are counted first, so that a much repeated row never meets a single task.
+    """
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        distinct.groupBy(*key)
+        .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where(F.col("row_count") >= 2)
+    )

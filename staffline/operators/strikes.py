@@ -38,7 +38,7 @@ def salary_base(roles: DataFrame) -> DataFrame:
     return roles.select(F.col("emp_id").alias("employee_id"), F.col("salary").cast(MONEY).alias("salary"))
 
 
-def replay(
+def strike_days(
     day_counts: DataFrame,
     roles: DataFrame,
     first_day: dt.date,
@@ -46,11 +46,8 @@ def replay(
     cooldown: int = COOLDOWN_DAYS,
     limit: int = TERMINATION_STRIKES,
 ) -> DataFrame:
-    """State of every employee that ever entered the ledger, after settling ``first_day`` .. ``as_of``.
-
-    Columns: employee_id, strike_count, last_strike_at (clock as a timestamp),
-    last_strike_day, salary, terminated_on, forgiven_on_last_day.
-    """
+    """Each employee's days with strikes: the count after the day (``_count``), the termination day
+    (``_term``, NULL for none), the last and the next day with strikes (``_last``, ``_next``)."""
     strikes = day_counts.where(F.col("day").between(F.lit(first_day), F.lit(as_of))).join(
         salary_base(roles), "employee_id", "inner"
     )
@@ -59,14 +56,32 @@ def replay(
     whole = Window.partitionBy("employee_id")
     gap = F.floor((F.datediff(F.col("day"), F.lag("day").over(by_day)) - 1) / cooldown)
     step = F.coalesce(F.lag("strike_count").over(by_day) - gap, F.lit(0))
-    walked = (
+    return (
         strikes.withColumn("_step", step)
         .withColumn("_total", F.sum("_step").over(upto))
         .withColumn("_low", F.least(F.min("_total").over(upto), F.lit(0)))
         .withColumn("_count", F.col("_total") - F.col("_low") + F.col("strike_count"))
         .withColumn("_term", F.min(F.when(F.col("_count") >= limit, F.col("day"))).over(whole))
         .withColumn("_last", F.max("day").over(whole))
-        .where(F.col("day") == F.coalesce(F.col("_term"), F.col("_last")))
+        .withColumn("_next", F.lead("day").over(by_day))
+    )
+
+
+def replay(
+    day_counts: DataFrame,
+    roles: DataFrame,
+    first_day: dt.date,
+    as_of: dt.date,
+    cooldown: int = COOLDOWN_DAYS,
+    limit: int = TERMINATION_STRIKES,
+) -> DataFrame:
+    """State of every employee that ever entered the ledger, after settling ``first_day`` .. ``as_of``.
+
+    Columns: employee_id, strike_count, last_strike_at (clock as a timestamp),
+    last_strike_day, salary, terminated_on, forgiven_on_last_day.
+    """
+    walked = strike_days(day_counts, roles, first_day, as_of, cooldown, limit).where(
+        F.col("day") == F.coalesce(F.col("_term"), F.col("_last"))
     )
     quiet = F.floor(F.datediff(F.lit(as_of), F.col("day")) / cooldown)
     forgiven = F.when(F.col("_term").isNull(), F.least(quiet, F.col("_count"))).otherwise(F.lit(0))
@@ -109,6 +124,57 @@ def ledger_of(state: DataFrame) -> DataFrame:
     )
 
 
+def ledger_by_day(
+    day_counts: DataFrame, roles: DataFrame, first_day: dt.date, as_of: dt.date, cooldown: int = COOLDOWN_DAYS
+) -> DataFrame:
+    """The strike ledger after each settled day from ``first_day`` to ``as_of``.
+
+    A day with strikes fixes an employee's row until the next one; in between it loses
+    a strike every ``cooldown`` days. So each such day is laid out over the days it
+    covers, at most ``cooldown`` for each strike held, instead of settling day by day.
+    """
+    held = strike_days(day_counts, roles, first_day, as_of, cooldown).where(
+        F.col("_term").isNull() | (F.col("day") < F.col("_term"))
+    )
+    until = F.least(
+        F.date_sub(F.col("_next"), 1),
+        F.date_add(F.col("day"), (F.col("_count") * cooldown - 1).cast("int")),
+        F.lit(as_of),
+    )
+    days = held.withColumn("_day", F.explode(F.sequence(F.col("day"), until)))
+    forgiven = F.floor(F.datediff(F.col("_day"), F.col("day")) / cooldown).cast("int")
+    return (
+        days.withColumn("_forgiven", forgiven)
+        .withColumn("_left", (F.col("_count") - F.col("_forgiven")).cast("bigint"))
+        .select(
+            F.col("_day").alias("day"),
+            "employee_id",
+            F.col("_left").alias("strike_count"),
+            F.when(F.col("_forgiven") > 0, F.date_add(F.col("day"), F.col("_forgiven") * cooldown).cast("timestamp"))
+            .otherwise(F.col("last_strike_at"))
+            .alias("last_strike_date"),
+            "salary",
+            apply_penalty("salary", "_left").alias("new_salary"),
+        )
+    )
+
+
+def payroll(roles: DataFrame, state: DataFrame) -> DataFrame:
+    """Pay of each current employee after the cuts for strikes; terminated people are left out."""
+    strikes = state.select(F.col("employee_id").alias("emp_id"), "strike_count", "terminated_on")
+    return (
+        roles.join(strikes, "emp_id", "left")
+        .where(F.col("terminated_on").isNull())
+        .select(
+            "emp_id",
+            "designation",
+            F.col("salary").cast(MONEY).alias("salary"),
+            F.coalesce(F.col("strike_count"), F.lit(0)).cast("bigint").alias("strike_count"),
+        )
+        .withColumn("pay", apply_penalty("salary", "strike_count"))
+    )
+
+
 def ladder_slots(salary: Column, count: Column, forgiven_today: Column) -> list[Column]:
     """``sc_k`` = pay after k strikes when the count reaches k, else 0.
 

@@ -2,16 +2,19 @@
 
 State lives under one root folder:
 
-* ``employees``, ``employee_quarantine``, ``leave``, ``leave_archive``: append-only,
-  partitioned by load day, written with dynamic partition overwrite, so a
-  rerun of a day replaces exactly that day's rows;
+* ``employees``, ``employee_quarantine``: append-only, partitioned by load day,
+  written with dynamic partition overwrite, so a rerun of a day replaces exactly
+  that day's rows;
+* ``leave``, ``leave_archive``: partitioned by load day too. The live table has a book
+  for each year. The first run of a year opens its book with the rows that are
+  still live and moves the others to the archive; the closed book stays, so that
+  run can be repeated like any other;
 * ``periods`` and ``headcount``: mutable, one snapshot folder per day, each
   computed from the previous day's snapshot and never written over a folder
   the plan reads;
 * ``potential_leave``: a report, overwritten whole.
 
-The live leave table is read through the run date: rows of past years count
-as archived (the yearly move), so no stored partition is ever deleted.
+No stored partition of an earlier run is ever deleted.
 """
 
 from __future__ import annotations
@@ -56,8 +59,8 @@ TABLES = {
     "headcount": ("designation STRING NOT NULL, active_employee_count BIGINT", []),
     "quotas": ("emp_id BIGINT NOT NULL, leave_quota INT NOT NULL, year INT NOT NULL", []),
     "holidays": ("reason STRING NOT NULL, date DATE NOT NULL", []),
-    "leave": ("emp_id BIGINT, date DATE, status STRING, run_day DATE", ["run_day"]),
-    "leave_archive": ("emp_id BIGINT, date DATE, status STRING, run_day DATE", ["run_day"]),
+    "leave": ("emp_id BIGINT, date DATE, status STRING, book INT, part STRING, run_day DATE", ["book", "part", "run_day"]),
+    "leave_archive": ("emp_id BIGINT, date DATE, status STRING, part STRING, run_day DATE", ["part", "run_day"]),
     "potential_leave": ("emp_id BIGINT, upcoming_leaves INT", []),
     "messages": (
         "sender_id BIGINT, receiver_id BIGINT, msg_text STRING, is_flagged BOOLEAN, msg_timestamp TIMESTAMP, "
@@ -120,20 +123,48 @@ def load_employees_span(spark: SparkSession, data_dir: str, root: str, first_day
     sinks.replace_partitions(sf.employee_quarantine(typed), f"{root}/employee_quarantine", ["processed_date"])
 
 
-def _write_leave(typed_runs: DataFrame, root: str, prefer: str = lv.ACTIVE) -> None:
-    sinks.replace_partitions(lv.daily_live_rows(typed_runs, prefer), f"{root}/leave", ["run_day"])
-    sinks.replace_partitions(lv.daily_archive_rows(typed_runs), f"{root}/leave_archive", ["run_day"])
+def _leave_book(root: str, year: int, part: str) -> str:
+    return f"{root}/leave/book={year}/part={part}"
 
 
-def load_leave_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> None:
-    runs = feeds.arrivals(table(spark, data_dir, "leave_feed"), day).withColumn("run_day", F.lit(day))
-    typed = lv.clean_leave(runs)
-    sinks.replace_day(lv.daily_live_rows(typed, lv.ACTIVE), f"{root}/leave", "run_day", day)
-    sinks.replace_day(lv.daily_archive_rows(typed), f"{root}/leave_archive", "run_day", day)
+def open_leave_book(spark: SparkSession, root: str, day: dt.date, last_year: int) -> None:
+    """Change of year at the run of ``day``: live rows of past years go to the archive, the rest to a new book."""
+    live = spark.read.schema(LEAVE_SCHEMA).parquet(f"{root}/leave/book={last_year}")
+    expired = lv.is_past_year(F.col("date"), F.lit(day))
+    carried = live.where(~expired).hint("rebalance", "run_day")
+    carried.write.mode("overwrite").partitionBy("run_day").parquet(_leave_book(root, day.year, "carried"))
+    sinks.replace_day(live.where(expired), f"{root}/leave_archive/part=moved", "run_day", day)
 
 
-def load_leave_span(spark: SparkSession, data_dir: str, root: str, first_day=FIRST_DAY, last_day=LAST_DAY) -> None:
-    _write_leave(lv.clean_leave(feeds.with_run_day(table(spark, data_dir, "leave_feed"), first_day, last_day)), root)
+def load_leave_day(spark: SparkSession, data_dir: str, root: str, day: dt.date, feed: str = "leave_feed") -> None:
+    """Load the leave files of ``day``'s window; the first run of a year also moves what has expired."""
+    landed = table(spark, data_dir, feed)
+    typed = lv.clean_leave(feeds.arrivals(landed, day).withColumn("run_day", F.lit(day)))
+    sinks.replace_day(lv.daily_live_rows(typed, lv.ACTIVE), _leave_book(root, day.year, "loaded"), "run_day", day)
+    sinks.replace_day(lv.daily_archive_rows(typed), f"{root}/leave_archive/part=late", "run_day", day)
+    earlier = feeds.with_run_day(landed, dt.date(day.year - 1, 1, 1), day - dt.timedelta(days=1))
+    last_run = earlier.agg(F.max("run_day")).first()[0]
+    if last_run and last_run.year < day.year:
+        open_leave_book(spark, root, day, last_run.year)
+
+
+def load_leave_span(
+    spark: SparkSession, data_dir: str, root: str, first_day=FIRST_DAY, last_day=LAST_DAY, feed: str = "leave_feed"
+) -> None:
+    """All daily leave loads of a span: one job for the runs of a year, one for each change of year."""
+    last_year = None
+    for year in range(first_day.year, last_day.year + 1):
+        opens, closes = max(first_day, dt.date(year, 1, 1)), min(last_day, dt.date(year, 12, 31))
+        runs = feeds.with_run_day(table(spark, data_dir, feed), opens, closes)
+        first_run = runs.agg(F.min("run_day")).first()[0]
+        if last_year and not first_run:
+            continue
+        typed = lv.clean_leave(runs)
+        sinks.replace_partitions(lv.daily_live_rows(typed, lv.ACTIVE), _leave_book(root, year, "loaded"), ["run_day"])
+        sinks.replace_partitions(lv.daily_archive_rows(typed), f"{root}/leave_archive/part=late", ["run_day"])
+        if last_year:
+            open_leave_book(spark, root, first_run, last_year)
+        last_year = year
 
 
 LEAVE_SCHEMA = "emp_id bigint, date date, status string, run_day date"
@@ -144,19 +175,20 @@ def stored_employees(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(EMPLOYEE_SCHEMA).parquet(f"{root}/employees")
 
 
+def leave_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The stored archive: rows that came ``late``, and rows ``moved`` from the live table by the run of ``run_day``."""
+    return spark.read.schema(f"{LEAVE_SCHEMA}, part string").parquet(f"{root}/leave_archive")
+
+
 def stored_leave(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """Live and archive tables as of ``as_of``: live rows of past years read as archived."""
+    """Live and archive tables after the run of ``as_of``, tagged ``stored_in``."""
     # explicit schemas: a table whose runs wrote no row yet still reads as empty
-    live = spark.read.schema(LEAVE_SCHEMA).parquet(f"{root}/leave")
-    archived = spark.read.schema(LEAVE_SCHEMA).parquet(f"{root}/leave_archive")
-    expired = lv.is_past_year(F.col("date"), F.lit(as_of))
-    return live.where(F.col("run_day") <= F.lit(as_of)).select(
-        "emp_id", "date", "status", F.when(expired, "archive").otherwise("leave").alias("stored_in")
-    ).unionByName(
-        archived.where(F.col("run_day") <= F.lit(as_of)).select(
-            "emp_id", "date", "status", F.lit("archive").alias("stored_in")
-        )
-    )
+    books = spark.read.schema(f"{LEAVE_SCHEMA}, book int").parquet(f"{root}/leave").where(F.col("run_day") <= F.lit(as_of))
+    open_book = books.where(F.col("book") <= as_of.year).agg(F.max("book")).scalar()
+    archived = leave_archive(spark, root).where(F.col("run_day") <= F.lit(as_of))
+    return books.where(F.col("book") == open_book).select(
+        "emp_id", "date", "status", F.lit("leave").alias("stored_in")
+    ).unionByName(archived.select("emp_id", "date", "status", F.lit("archive").alias("stored_in")))
 
 
 def rerun_days(spark: SparkSession, data_dir: str, root: str, days: list[dt.date]) -> None:

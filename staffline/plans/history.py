@@ -5,11 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffline.operators import periods as pr
-from staffline.operators import staff as sf
-from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, history, staged_once, staged_periods
+from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, history, loaded_people, staged_once, staged_periods
 
 
 def stage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +63,8 @@ def open_period_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest personal record per employee joined with the current role and pay."""
-    loaded = sf.employees_to_write(sf.typed_employees(daily_runs(spark, data_dir, "staff_feed")))
-    people = sf.latest_records(loaded)
     roles = pr.current_roles(history(spark, data_dir))
-    return people.join(roles, "emp_id", "left").select(
+    return loaded_people(spark, data_dir).join(roles, "emp_id", "left").select(
         "emp_id", "name", "age", "designation", "start_date", "salary"
     )
 
@@ -78,6 +74,6 @@ def headcount_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.null_designation_actives(history(spark, data_dir))
 
 
-def history_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load days present in the staged batches (one row per day)."""
-    return staged_periods(spark, data_dir).select("processed_date").distinct().orderBy(F.col("processed_date"))
+def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who joined and left per month, and the staff that results."""
+    return pr.turnover(history(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffline.operators import leave as lv
 from staffline.operators import messages as msg
 from staffline.operators import periods as pr
+from staffline.operators import staff as sf
 from staffline.operators import strikes as st
 from staffline.session import materialize, use_utc
 from staffline.sources import feeds
@@ -30,6 +31,16 @@ def daily_runs(
     return feeds.with_run_day(table(spark, data_dir, feed), first_day, last_day)
 
 
+def loaded_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the employee table after the daily runs of the span."""
+    return sf.employees_to_write(sf.typed_employees(daily_runs(spark, data_dir, "staff_feed")))
+
+
+def loaded_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest personal record of each employee in the employee table."""
+    return sf.latest_records(loaded_employees(spark, data_dir))
+
+
 def leave_runs(spark: SparkSession, data_dir: str, first_day=FIRST_DAY, last_day=LAST_DAY) -> DataFrame:
     return lv.clean_leave(daily_runs(spark, data_dir, "leave_feed", first_day, last_day))
 
@@ -67,7 +78,11 @@ def moderated(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.moderate(msg.parse_records(records), flag_words(spark, data_dir))
 
 
+def strike_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Strikes per sender and day, and the current roles that set the pay they cut."""
+    return msg.daily_strike_counts(moderated(spark, data_dir)), pr.current_roles(history(spark, data_dir))
+
+
 def strike_state(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
-    counts = msg.daily_strike_counts(moderated(spark, data_dir))
-    roles = pr.current_roles(history(spark, data_dir))
+    counts, roles = strike_inputs(spark, data_dir)
     return st.replay(counts, roles, FIRST_DAY, as_of)

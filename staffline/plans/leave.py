@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import leave as lv
+from staffline.operators import periods as pr
 from staffline.operators import yearly as yr
 from staffline.plans import daily
-from staffline.plans.inputs import FIRST_DAY, LAST_DAY, holiday_dates, leave_runs, live_leave, table
-from staffline.session import new_work_dir
+from staffline.plans.inputs import FIRST_DAY, LAST_DAY, history, holiday_dates, leave_runs, live_leave, table
+from staffline.session import materialize, new_work_dir
 from staffline.sources import sinks
 
 
@@ -24,14 +25,26 @@ def load_leave(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY, ro
     """Live and archive tables after the daily runs through ``as_of``, tagged ``stored_in``.
 
     All runs are written in one job into the live and archive tables,
-    partitioned by run day (a rerun of a day replaces only that day), and the
-    tables are read back as of ``as_of``: live rows of past years read as archived.
+    partitioned by run day (a rerun of a day replaces only that day), and read back.
     """
     root = root or new_work_dir(spark, "leave")
     daily.load_leave_span(spark, data_dir, root, FIRST_DAY, as_of)
     return daily.stored_leave(spark, root, as_of)
 
 
+def leave_archive_moves(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = dt.date(2024, 12, 1),
+    last_day: dt.date = dt.date(2025, 1, 31),
+    root: str | None = None,
+) -> DataFrame:
+    """Live leave rows that a change of year moved to the archive, with the day of the run that moved them."""
+    root = root or new_work_dir(spark, "leave")
+    daily.load_leave_span(spark, data_dir, root, first_day, last_day, "leave_feed_newyear")
+    return daily.leave_archive(spark, root).where("part = 'moved'").select("run_day", "emp_id", "date", "status")
+
+
 def load_leave_supersede(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
     """Live table when a later day's application replaces the stored one of the same key."""
     return lv.superseding_live_leave(leave_runs(spark, data_dir, FIRST_DAY, as_of), as_of)
@@ -94,3 +107,9 @@ def quota_usage_match_year(spark: SparkSession, data_dir: str, as_of: dt.date =
 def quota_balance(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
     """Remaining leave this year per employee with a quota row for the year."""
     return lv.quota_balance(live_leave(spark, data_dir, as_of), _quotas(spark, data_dir), as_of)
+
+
+def upcoming_absences(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
+    """How many people of each designation are on leave on each day after ``as_of``, and how many there are."""
+    roles = materialize(pr.current_roles(history(spark, data_dir)).select("emp_id", "designation"))
+    return lv.absences(load_leave_supersede(spark, data_dir, as_of), roles, as_of)

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.operators import messages as msg
+from staffline.operators import periods as pr
 from staffline.operators import strikes as st
-from staffline.plans.inputs import LAST_DAY, history, moderated, strike_state
+from staffline.plans.inputs import FIRST_DAY, LAST_DAY, history, loaded_people, moderated, strike_inputs, strike_state
+from staffline.session import materialize
 
 
 def strike_day(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
@@ -23,14 +25,32 @@ def strike_ladder(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY)
 
 def strike_day_rebase(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
     """Ladder under the original sync that rebases pay on the previous day's count."""
-    today = strike_state(spark, data_dir, as_of)
-    yesterday = strike_state(spark, data_dir, as_of - dt.timedelta(days=1))
+    counts, roles = (materialize(part) for part in strike_inputs(spark, data_dir))
+    today = st.replay(counts, roles, FIRST_DAY, as_of)
+    yesterday = st.replay(counts, roles, FIRST_DAY, as_of - dt.timedelta(days=1))
     return st.rebased_ladder(today, yesterday)
 
 
 def strike_terminations(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
     """History rows closed because their holder reached ten strikes."""
-    return st.terminations(strike_state(spark, data_dir, as_of), history(spark, data_dir))
+    periods = materialize(history(spark, data_dir))
+    counts = msg.daily_strike_counts(moderated(spark, data_dir))
+    return st.terminations(st.replay(counts, pr.current_roles(periods), FIRST_DAY, as_of), periods)
+
+
+def strike_ledger_by_day(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
+    """The strike ledger after each settled day, to audit a settlement without replaying it."""
+    counts, roles = strike_inputs(spark, data_dir)
+    return st.ledger_by_day(counts, roles, FIRST_DAY, as_of)
+
+
+def payroll_register(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
+    """What each current employee is to be paid after the cuts for strikes."""
+    counts, roles = strike_inputs(spark, data_dir)
+    roles = materialize(roles)
+    paid = st.payroll(roles, st.replay(counts, roles, FIRST_DAY, as_of))
+    names = loaded_people(spark, data_dir).select("emp_id", "name")
+    return paid.join(names, "emp_id", "left").select("emp_id", "name", "designation", "salary", "strike_count", "pay")
 
 
 def strike_replay(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
