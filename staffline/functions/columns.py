@@ -7,7 +7,6 @@ generation; none needs a Python worker.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -138,7 +137,7 @@ def tokens(text: ColumnOrName) -> Column:
 def strike_factor(n: ColumnOrName) -> Column:
     """0.9 to the power n as an exact decimal(10,9), for n from 0 to 9; NULL otherwise."""
     n = _col(n)
-    factors = F.array(*[F.lit(Decimal(f)).cast("decimal(10,9)") for f in STRIKE_FACTORS])
+    factors = F.expr(f"array({', '.join(f'CAST({f} AS DECIMAL(10,9))' for f in STRIKE_FACTORS)})")
     return F.when(n.between(0, 9), F.element_at(factors, (n + 1).cast("int")))
 
 

@@ -383,6 +383,19 @@ def merge_day(history: DataFrame, batch: DataFrame) -> DataFrame:
     return keep_best_per_key(closed.unionByName(batch.select(*HISTORY_COLUMNS)))
 
 
+def end_employment(history: DataFrame, ended: DataFrame, day) -> DataFrame:
+    """Active rows of the people in ``ended`` (``emp_id``) end on ``day``; again one row per period key."""
+    theirs = history.join(ended, "emp_id", "left_semi")
+    active = F.col("status") == ACTIVE
+    closed = theirs.withColumns(
+        {
+            "end_date": F.when(active, F.lit(day)).otherwise(F.col("end_date")),
+            "status": F.when(active, INACTIVE).otherwise(F.col("status")),
+        }
+    )
+    return history.join(ended, "emp_id", "left_anti").unionByName(keep_best_per_key(closed))
+
+
 def delete_as_written(history: DataFrame) -> DataFrame:
     """The literal delete: priced closed copies lose to a NULL, higher or equal salary."""
     grp = Window.partitionBy(*PERIOD_KEY)

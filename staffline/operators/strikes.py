@@ -264,7 +264,7 @@ def settle_day(
         "employee_id",
         (F.coalesce(F.col("strike_count"), F.lit(0)) + F.coalesce(F.col("k"), F.lit(0))).cast("bigint").alias("strike_count"),
         F.coalesce(F.col("t"), F.col("last_strike_date")).alias("last_strike_date"),
-        F.coalesce(F.col("s"), F.col("salary")).alias("salary"),
+        F.when(F.col("k").isNotNull(), F.col("s")).otherwise(F.col("salary")).alias("salary"),
     )
     due = F.to_date("last_strike_date") == F.date_sub(F.lit(as_of), cooldown)
     cooled = counted.select(

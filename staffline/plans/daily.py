@@ -29,7 +29,7 @@ from staffline.operators import leave as lv
 from staffline.operators import periods as pr
 from staffline.operators import staff as sf
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, holiday_dates, staged_periods, table
-from staffline.session import new_work_dir, use_utc
+from staffline.session import materialize, new_work_dir, use_utc
 from staffline.sources import feeds, sinks
 
 HISTORY_SCHEMA = T.StructType(
@@ -303,7 +303,7 @@ def settle_strikes_day(
     records = table(spark, data_dir, "message_records").where(
         (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))
     )
-    counts = msg.daily_strike_counts(msg.moderate(msg.parse_records(records), flag_words(spark, data_dir)))
+    counts = materialize(msg.daily_strike_counts(msg.moderate(msg.parse_records(records), flag_words(spark, data_dir))))
     next_ledger, next_ladder, newly = st.settle_day(
         ledger, ladder, terminated.select("employee_id"), counts, roles, day, rebase=rebase
     )

@@ -16,17 +16,21 @@ def _typed_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.typed_employees(daily_runs(spark, data_dir, "staff_feed"))
 
 
-def load_employees(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Employee table after the daily runs of the span, with rejected rows quarantined.
+def store_employees(landed: DataFrame, root: str, first_day=FIRST_DAY, last_day=LAST_DAY) -> DataFrame:
+    """Load landing rows of a span into the employee table under ``root``; rejected rows are quarantined.
 
     Both tables are partitioned by load day and written with dynamic partition
     overwrite, so all days go in one job and a rerun of a day replaces only it.
     """
-    typed = _typed_staff(spark, data_dir)
-    root = table_path or new_work_dir(spark, "employees")
+    typed = sf.typed_employees(feeds.with_run_day(landed, first_day, last_day))
     sinks.replace_partitions(sf.employees_to_write(typed), f"{root}/employees", ["processed_date"])
     sinks.replace_partitions(sf.employee_quarantine(typed), f"{root}/employee_quarantine", ["processed_date"])
-    return spark.read.parquet(f"{root}/employees").select("name", "age", "emp_id", "processed_date")
+    return landed.sparkSession.read.parquet(f"{root}/employees").select("name", "age", "emp_id", "processed_date")
+
+
+def load_employees(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Employee table after the daily runs of the span, with rejected rows quarantined."""
+    return store_employees(table(spark, data_dir, "staff_feed"), table_path or new_work_dir(spark, "employees"))
 
 
 def employee_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_csv(spark: SparkSession, paths: list[str] | str, line_sep: str | None = None) -> DataFrame:
     """Scan header CSV files as text columns, bound by header name, with file metadata.
 
     Files may order their columns differently: those with the same header line are
-    read together, and a column that some files lack is NULL there.
+    read together, and a column that some files lack is NULL there. Quoted fields may
+    hold line breaks; quotes in them are doubled. An empty field is NULL, quoted or not.
+    Without ``line_sep``, each file's first line break tells how its lines end.
     """
-    lines = spark.read.text(paths).select(
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"'}
+    if line_sep:
+        options["lineSep"] = line_sep
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value"
     )
     # a file's first block is read by one task in order, so ``first`` is its header line
@@ -43,11 +48,11 @@ def read_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         raise ValueError(f"no CSV file with a header line in {paths}")
 
     def scan(files: list[str]) -> DataFrame:
-        raw = spark.read.csv([unquote(f) for f in files], header=True, inferSchema=False)
+        raw = spark.read.options(**options).csv([unquote(f) for f in files])
         return raw.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("file_time"),
-            *[F.col(f"`{c}`") for c in raw.columns],
+            *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns],
         )
 
     parts = [scan(row["files"]) for row in alike]

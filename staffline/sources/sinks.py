@@ -48,8 +48,10 @@ def write_snapshot(df: DataFrame, root: str, table: str, day: dt.date, step: str
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str, day: dt.date, step: str = "final") -> DataFrame:
-    return spark.read.parquet(snapshot_path(root, table, day, step))
+def read_snapshot(spark: SparkSession, root: str, table: str, day: dt.date, step: str = "final", schema=None) -> DataFrame:
+    """The stored state after ``day``; with a ``schema``, no file is opened to find it."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(snapshot_path(root, table, day, step))
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
