@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_200_000
 #: Words encoded as one text.
-TOGETHER = 1_000
+TOGETHER = 100
 
 
 class WordEncoder:
