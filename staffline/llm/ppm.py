@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.spread import map_groups, stored
-from staffline.llm.texts import LOWER, flat, ragged_sum, slice_hashes, text_chunks, word_bounds
-from staffline.session import materialize
+from staffline.llm.texts import LOWER, flat, mix, ragged_sum, slice_hashes, squeezed, text_chunks, unsqueezed, word_bounds
 
 #: Bytes of context.
 DEPTH = 6
-#: A context and its next byte are kept when they make up this share of the training bytes,
-#: so that no level of the trie has more than 1 / SHARE entries, whatever the corpus.
-SHARE = 2.0**-21
+#: Contexts with more than this share of what parcels ask for are counted for all parts,
+#: and the longer ones below them dealt out, so that no part gets much more than others.
+SHARE = 2.0**-11
+#: A part builds its trie in so many pieces, one after another, to hold less at once.
+PIECES = 4
 #: Text of a parcel: long enough that its documents share most of their words.
 PARCEL_BYTES = 4_000_000
 #: Stands for the end of a text among word hashes.
@@ -64,31 +66,53 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def build_levels(counted: list[tuple[np.ndarray, np.ndarray, int]]) -> list[Level]:
-    """The trie from ``(grams, counts, all bytes)`` of each context length, from none up to ``DEPTH``.
+def _ending(codes: np.ndarray, length: int) -> np.ndarray:
+    """The codes with only the last ``length`` bytes of their contexts."""
+    return codes & np.uint64((1 << 8 * (length + 1)) - 1)
 
-    ``escapes`` weighs the bytes that a context doesn't list: those too rare to be kept,
-    one for each byte seen once, and a half for what was never seen. ``shorter`` holds
-    how often the listed bytes follow the context without its first byte: what symbol
-    exclusion takes off after an escape.
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct))
+
+
+@dataclass(frozen=True)
+class Common:
+    """Contexts of one length that many codes end in, and how often the training texts have each byte after them."""
+
+    contexts: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+
+
+def build_levels(codes: np.ndarray, counts: np.ndarray, common: list[Common] | None = None) -> list[Level]:
+    """The trie of the counted ``codes``, one level for each context length from none up to ``DEPTH``.
+
+    ``codes`` are all that end in the same contexts, but for the contexts in ``common``,
+    whose counts are taken from there.
+
+    ``escapes`` weighs the bytes that a context doesn't list: one for each byte seen
+    once, and a half for what was never seen. ``shorter`` holds how often the listed
+    bytes follow the context without its first byte: what symbol exclusion takes off
+    after an escape.
     """
+    counted = [_summed(codes, counts)]
+    for length in range(DEPTH - 1, -1, -1):
+        counted.append(_summed(_ending(counted[-1][0], length), counted[-1][1]))
     levels: list[Level] = []
-    everything = float(counted[0][2])
-    for length, (keys, counts, _) in enumerate(counted):
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(float)
+    for length, (keys, n) in enumerate(reversed(counted)):
+        if common:
+            own = ~_find(common[length].contexts, keys >> np.uint64(8))[1]
+            keys, n = np.concatenate([keys[own], common[length].grams]), np.concatenate([n[own], common[length].counts])
+            order = np.argsort(keys)
+            keys, n = keys[order], n[order]
         contexts, starts = np.unique(keys >> np.uint64(8), return_index=True)
-        symbols = np.diff(np.append(starts, len(keys)))
         offsets = np.append(starts, len(keys))
-        totals, once = ragged_sum(counts, offsets), ragged_sum((counts < 2).astype(float), offsets)
-        below, seen = np.zeros(len(keys)), np.full(len(contexts), everything)
-        if length and len(keys):
-            at, known = _find(levels[-1].grams, contexts)
-            seen = np.where(known, levels[-1].counts[at], 0)
-            at, _ = _find(levels[-1].grams, keys & np.uint64((1 << 8 * length) - 1))
-            below = levels[-1].counts[at]
-        escapes = np.where(symbols < 256, np.maximum(seen - totals, 0) + once + 0.5, 0)
-        levels.append(Level(keys, counts, contexts, totals, symbols, escapes, ragged_sum(below, offsets)))
+        symbols = np.diff(offsets)
+        totals, once = ragged_sum(n, offsets), ragged_sum((n < 2).astype(float), offsets)
+        below = levels[-1].counts[_find(levels[-1].grams, _ending(keys, length - 1))[0]] if length and len(keys) else np.zeros(len(keys))
+        escapes = np.where(symbols < 256, once + 0.5, 0)
+        levels.append(Level(keys, n, contexts, totals, symbols, escapes, ragged_sum(below, offsets)))
     return levels
 
 
@@ -120,70 +144,139 @@ def log_likelihood(levels: list[Level], codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, share: float = SHARE) -> list[Level]:
-    """Count every byte of every text of ``docs`` behind its context, and keep what ``share`` lets in."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
-        for batch in text_chunks(batches, size=PARCEL_BYTES):
-            keys, counts = np.unique(grams(*streams(batch.column("text").to_pylist()))[0], return_counts=True)
-            keys, place = np.unique(np.concatenate([held[0], keys]), return_inverse=True)
-            held = [keys, np.bincount(place, np.concatenate([held[1], counts])).astype(np.int64)]
-            if len(keys) > 3_000_000:
-                yield pa.record_batch({"gram": held[0].view(np.int64), "n": held[1]})
-                held = [keys[:0], held[1][:0]]
-        yield pa.record_batch({"gram": held[0].view(np.int64), "n": held[1]})
-
-    level = materialize(docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    everything = level.agg(F.sum("n")).first()[0] or 0
-    counted = []
-    for length in range(DEPTH, -1, -1):
-        if length < DEPTH:
-            level = materialize(level.groupBy(F.col("gram").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n")))
-        kept = level.where(F.col("n") >= everything * share).toPandas()
-        counted.append((kept["gram"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.int64), everything))
-    return build_levels(counted[::-1])
-
-
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _parcels(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """Chunks of documents with the model's score, and their words as places in a sorted vocabulary of the chunk."""
+def _vocabulary(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word hashes, the place of every word among them, and how many words each text has, its end included."""
+    starts, ends, bounds = word_bounds(data, offsets)
+    words = np.insert(slice_hashes(data, starts, ends), bounds[1:], END)
+    return *np.unique(words, return_inverse=True), np.diff(bounds) + 1
+
+
+def _parcels(docs: DataFrame) -> DataFrame:
+    """Chunks of documents, with their distinct words and codes and how often the training texts among them use each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcel = TaskContext.get().partitionId() << 32
         for batch in text_chunks(batches, size=PARCEL_BYTES):
             data, offsets = streams(batch.column("text").to_pylist())
+            learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             codes, cuts = grams(data, offsets)
-            distinct, place = np.unique(codes, return_inverse=True)
-            scores = ragged_sum(log_likelihood(levels, distinct)[place], cuts) / np.log(10)
-            starts, ends, bounds = word_bounds(data, offsets)
-            words = np.insert(slice_hashes(data, starts, ends), bounds[1:], END)
-            tokens = np.diff(bounds) + 1
-            vocabulary, place = np.unique(words, return_inverse=True)
-            learnt = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), tokens)
-            uses = np.bincount(place[learnt], minlength=len(vocabulary))
+            codes, place = np.unique(codes, return_inverse=True)
+            code_uses = np.bincount(place[np.repeat(learnt, np.diff(cuts))], minlength=len(codes))
+            vocabulary, place, tokens = _vocabulary(data, offsets)
+            uses = np.bincount(place[np.repeat(learnt, tokens)], minlength=len(vocabulary))
             yield pa.record_batch({
                 "parcel": [parcel], "doc_ids": _one_list(batch.column("doc_id")), "held_out": _one_list(batch.column("held_out")),
-                "n_tokens": _one_list(pa.array(tokens)), "scores": _one_list(pa.array(scores)), "places": [place.astype("<i4").tobytes()],
+                "stream": [squeezed(data)], "offsets": _one_list(pa.array(offsets)), "codes": [squeezed(codes)], "code_uses": [squeezed(code_uses)],
                 "words": [vocabulary.tobytes()], "uses": [uses.astype("<i8").tobytes()],
             })
             parcel += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"parcel long, doc_ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, scores array<double>, places binary, words binary, uses binary"
+    columns = f"parcel long, doc_ids array<{kind}>, held_out array<boolean>, stream binary, offsets array<long>, codes binary, code_uses binary, words binary, uses binary"
     return docs.mapInArrow(run, columns)
 
 
-def _word_totals(parcels: DataFrame) -> DataFrame:
+def _tally(parcels: DataFrame, count: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Sums over all parcels of what ``count`` makes of a parcel's codes and uses for each context length: ``(length, key, n)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.zeros(0, np.uint64), np.zeros(0))] * (DEPTH + 1)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                codes, uses = (unsqueezed(batch.column(c).slice(row, 1), k)[0] for c, k in (("codes", np.uint64), ("code_uses", np.int64)))
+                for length, (keys, n) in enumerate(held):
+                    more, m = count(codes, uses, length)
+                    held[length] = _summed(np.concatenate([keys, more]), np.concatenate([n, m]))
+        for length, (keys, n) in enumerate(held):
+            yield pa.record_batch({"length": np.full(len(keys), length), "key": keys.view(np.int64), "n": n.astype(np.int64)})
+
+    return parcels.select("codes", "code_uses").mapInArrow(run, "length long, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n"))
+
+
+def _common(parcels: DataFrame) -> list[Common]:
+    """The contexts with more than ``SHARE`` of all parcels' codes, and the bytes after them.
+
+    A context with that share has at least half of it in parcels where it has half the
+    share or more, so only those are summed. There are no more than ``2 / SHARE`` of a length.
+    """
+
+    def often(codes: np.ndarray, uses: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        contexts, n = np.unique(_ending(codes, length) >> np.uint64(8), return_counts=True)
+        kept = n >= len(codes) * SHARE / 2
+        return contexts[kept], n[kept]
+
+    found = _tally(parcels, often).toPandas()
+    asked = found["n"][found["length"] == 0].sum()
+    found = found[found["n"] >= asked * SHARE / 2]
+    contexts = [np.sort(found["key"][found["length"] == k].to_numpy(np.int64).view(np.uint64)) for k in range(DEPTH + 1)]
+
+    def after(codes: np.ndarray, uses: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = _ending(codes, length)
+        kept = _find(contexts[length], keys >> np.uint64(8))[1] & (uses > 0)
+        return keys[kept], uses[kept]
+
+    counted = _tally(parcels, after).toPandas().sort_values("key")
+    levels = [counted[counted["length"] == k] for k in range(DEPTH + 1)]
+    return [Common(c, x["key"].to_numpy(np.int64).view(np.uint64), x["n"].to_numpy(float)) for c, x in zip(contexts, levels)]
+
+
+def _dealt(codes: np.ndarray, common: list[Common]) -> np.ndarray:
+    """A hash of the shortest ending of each code's context that isn't common: equal for all codes that share a context which isn't."""
+    keys, live = codes >> np.uint64(8), np.arange(len(codes))
+    for length in range(1, DEPTH + 1):
+        endings = _ending(codes[live], length) >> np.uint64(8)
+        known = _find(common[length].contexts, endings)[1]
+        keys[live[~known]] = endings[~known] | np.uint64(length << 56)
+        live = live[known]
+    return mix(keys)
+
+
+def _code_scores(parcels: DataFrame, common: list[Common], bits: int) -> DataFrame:
+    """The natural logarithm of the probability of each code of each parcel: ``(parcel, part, scores)``, in the order of the codes.
+
+    The leading ``bits`` of ``_dealt`` choose the part that a code goes to. So a part gets
+    every use of the contexts it needs, and its piece of the trie lacks nothing.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                codes, uses = (unsqueezed(batch.column(c).slice(row, 1), k)[0] for c, k in (("codes", np.uint64), ("code_uses", np.int64)))
+                part = (_dealt(codes, common) >> np.uint64(64 - bits)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=1 << bits))])
+                rows = [(k, squeezed(codes[order[a:b]]), squeezed(uses[order[a:b]])) for k, (a, b) in enumerate(pairwise(cuts.tolist())) if b > a]
+                if rows:
+                    parts, asked, used = zip(*rows)
+                    yield pa.record_batch({"part": parts, "parcel": [batch.column("parcel")[row].as_py()] * len(rows), "codes": asked, "code_uses": used})
+
+    def answer(table: pa.Table) -> pa.Table:
+        (codes, sizes), (uses, _) = unsqueezed(table["codes"], np.uint64), unsqueezed(table["code_uses"], np.int64)
+        distinct, place = np.unique(codes, return_inverse=True)
+        uses = np.bincount(place, uses, len(distinct))
+        piece = (_dealt(distinct, common) << np.uint64(bits)) // np.uint64(2**64 // PIECES)
+        scores = np.zeros(len(distinct), "<f4")
+        for k in range(PIECES):
+            own = np.flatnonzero(piece == k)
+            seen = own[uses[own] > 0]
+            scores[own] = log_likelihood(build_levels(distinct[seen], uses[seen], common), distinct[own])
+        answers = [squeezed(scores[place[a:b]]) for a, b in pairwise([0, *np.cumsum(sizes).tolist()])]
+        return pa.table({"parcel": table["parcel"], "part": table["part"], "scores": answers})
+
+    asked = parcels.select("parcel", "codes", "code_uses").mapInArrow(ask, "part long, parcel long, codes binary, code_uses binary")
+    return map_groups(asked, "part", answer, "parcel long, part long, scores binary", rows=1)
+
+
+def _word_totals(parcels: DataFrame, bits: int) -> DataFrame:
     """How often the training texts use each word of each parcel: ``(parcel, part, totals)``, in vocabulary order.
 
     A parcel asks once for a word, however many of its documents have it. The leading
-    bits of a word's hash choose the part that counts it.
+    ``bits`` of a word's hash choose the part that counts it.
     """
-    bits = max(4, (parcels.count() // 4).bit_length())
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,27 +306,37 @@ def score_documents(docs: DataFrame) -> DataFrame:
     the base-10 log probability of the text under smoothed word frequencies and under
     prediction by partial matching. Tokens are the words and one end. A null text is
     empty and has only the end; a null ``held_out`` counts as false; repeated rows count
-    and are scored each; without training texts all bytes are equally likely.
+    and are scored each; without training texts all bytes are equally likely. The model
+    knows every context of the training texts, however rare.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    parcels = stored(_parcels(docs, train(docs.where("NOT held_out"))), "parcels")
-    totals = stored(_word_totals(parcels), "word-totals")
+    parcels = stored(_parcels(docs), "parcels")
+    bits = max(4, (parcels.count() // 4).bit_length())
+    common = _common(parcels)
+    totals = stored(_word_totals(parcels, bits), "word-totals")
     tokens, distinct = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     answers = totals.groupBy("parcel").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).getField("totals").alias("totals"))
+    likely = _code_scores(parcels, common, bits).groupBy("parcel").agg(F.sort_array(F.collect_list(F.struct("part", "scores"))).getField("scores").alias("scores"))
     whole = np.log10(tokens + 0.5 * (distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = {c: batch.column(c)[row] for c in batch.schema.names}
-                n = get["n_tokens"].values.to_numpy()
-                seen = np.frombuffer(b"".join(get["totals"].as_py()), "<i8")[np.frombuffer(get["places"].as_py(), "<i4")]
+                data, offsets = unsqueezed(batch.column("stream").slice(row, 1), np.uint8)[0], get["offsets"].values.to_numpy()
+                codes, ends = grams(data, offsets)
+                codes, place = np.unique(codes, return_inverse=True)
+                scores = np.zeros(len(codes))
+                scores[np.argsort(_dealt(codes, common) >> np.uint64(64 - bits), kind="stable")] = unsqueezed(get["scores"].values, "<f4")[0]
+                score = ragged_sum(scores[place], ends) / np.log(10)
+                _, place, n = _vocabulary(data, offsets)
+                seen = np.frombuffer(b"".join(get["totals"].as_py()), "<i8")[place]
                 cuts = np.concatenate([[0], np.cumsum(n)])
                 yield pa.record_batch({
                     "doc_id": get["doc_ids"].values, "held_out": get["held_out"].values, "n_tokens": n, "n_known": ragged_sum((seen > 0).astype(np.int64), cuts),
-                    "train_tokens": np.full(len(n), tokens), "base_score": ragged_sum(np.log10(seen + 0.5), cuts) - n * whole, "score": get["scores"].values,
+                    "train_tokens": np.full(len(n), tokens), "base_score": ragged_sum(np.log10(seen + 0.5), cuts) - n * whole, "score": score,
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = parcels.drop("words", "uses").join(answers, "parcel")
+    joined = parcels.drop("codes", "code_uses", "words", "uses").join(answers, "parcel").join(likely, "parcel")
     return joined.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

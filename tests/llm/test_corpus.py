@@ -150,8 +150,22 @@ def test_scores_match_word_frequencies_and_beat_them(docs, rows, empty):
     assert ppm.score_documents(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def test_byte_probabilities_add_up_to_one(docs):
-    levels = ppm.train(docs)
+def test_scores_know_what_a_large_corpus_has_once(monkeypatch, spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    common, rare = " ".join(rng.choices(words, k=3000)), "Quixotic zephyrs vex my jumbled fjords"
+    texts = [(i, common, False) for i in range(250)] + [(250, rare, False), (251, rare, True), (252, "", None)]
+    monkeypatch.setattr(ppm, "PARCEL_BYTES", 500_000)
+    got = {r.doc_id: r.score for r in ppm.score_documents(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()}
+    codes, cuts = ppm.grams(*ppm.streams([common.encode(), rare.encode(), b""]))
+    levels = ppm.build_levels(codes, np.repeat([250, 1, 1], np.diff(cuts)))
+    scores = [x.sum() / np.log(10) for x in np.split(ppm.log_likelihood(levels, codes), cuts[1:-1])]
+    assert [got[0], got[250], got[251], got[252]] == pytest.approx([scores[0], scores[1], scores[1], scores[2]], rel=1e-5)
+    assert got[251] > -0.5 * len(rare)
+
+
+def test_byte_probabilities_add_up_to_one(rows):
+    levels = ppm.build_levels(*np.unique(ppm.grams(*ppm.streams([(r[1] or "").encode() for r in rows]))[0], return_counts=True))
     contexts = ppm.grams(*ppm.streams([b"the of abcdef", b"zzz \xff"]))[0] >> np.uint64(8) << np.uint64(8)
     for context in contexts:
         assert np.exp(ppm.log_likelihood(levels, context | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
