@@ -269,3 +269,30 @@ def test_passages_come_back_with_small_edits(docs, spark, empty):
     assert abs(found.start_word - 100) <= 1 and abs(found.end_word - 201) <= 1 and abs(found.earlier_start_word - 300) <= 1
     whole = {(r.doc_id, r.earlier_doc_id) for r in passages.repeated_passages(docs).collect()}
     assert {(9, 0), (10, 0), (8, 7)} <= whole and passages.repeated_passages(empty).count() == 0
+
+
+def covered_words(spark, texts: list[list[str]]) -> dict[int, set[int]]:
+    """The words of each text that passages of earlier ones cover."""
+    covered: dict[int, set[int]] = {i: set() for i in range(len(texts))}
+    for r in passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect():
+        covered[r.doc_id] |= set(range(r.start_word, r.end_word))
+    return covered
+
+
+def made_up_words(rng: random.Random, n: int) -> list[str]:
+    return ["".join(rng.choices("abcdefghij", k=8)) for _ in range(n)]
+
+
+def test_short_passages_with_many_edits_are_found(spark):
+    rng = random.Random(3)
+    texts, edited = [], []
+    for _ in range(200):
+        whole = made_up_words(rng, 60)
+        changed = list(whole)
+        for k in rng.sample(range(2, 58), 9):
+            changed[k] = "changed"
+        texts.append([*made_up_words(rng, 30), *whole, *made_up_words(rng, 30)])
+        edited.append([*made_up_words(rng, 30), *changed, *made_up_words(rng, 30)])
+    covered = covered_words(spark, texts + edited)
+    found = sum(len(covered[200 + i]) >= 50 for i in range(200))
+    assert found >= 190, found
