@@ -283,6 +283,14 @@ def made_up_words(rng: random.Random, n: int) -> list[str]:
     return ["".join(rng.choices("abcdefghij", k=8)) for _ in range(n)]
 
 
+def test_a_passage_is_found_behind_texts_that_have_its_halves(spark):
+    rng = random.Random(1)
+    new, whole = lambda: made_up_words(rng, 40), made_up_words(rng, 90)
+    texts = [[*new(), *whole[:45], *new()], [*new(), *whole[45:], *new()], [*new(), *whole, *new()], [*new(), *whole, *new()]]
+    covered = covered_words(spark, texts)
+    assert covered[3] == set(range(40, 130)) and not covered[0] | covered[1] | covered[2]
+
+
 def test_short_passages_with_many_edits_are_found(spark):
     rng = random.Random(3)
     texts, edited = [], []
