@@ -291,6 +291,13 @@ def test_a_passage_is_found_behind_texts_that_have_its_halves(spark):
     assert covered[3] == set(range(40, 130)) and not covered[0] | covered[1] | covered[2]
 
 
+def test_each_copy_of_a_passage_in_one_text_is_found(spark):
+    rng = random.Random(2)
+    new, whole = lambda: made_up_words(rng, 40), made_up_words(rng, 80)
+    covered = covered_words(spark, [[*new(), *whole, *new()], [*new(), *whole, *new(), *whole, *new()]])
+    assert covered[1] == {*range(40, 120), *range(160, 240)}
+
+
 def test_short_passages_with_many_edits_are_found(spark):
     rng = random.Random(3)
     texts, edited = [], []
