@@ -74,15 +74,15 @@ def statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of every row's text; a null text counts as empty."""
+    """The statistics of every row's text beside the other columns; a null text counts as empty."""
+    others = [f for f in docs.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), **statistics(batch.column("text").to_pylist())})
+            yield pa.record_batch({f.name: batch.column(f.name) for f in others} | statistics(batch.column("text").to_pylist()))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = [f"doc_id {kind}", *(f"{c} long" for c in COUNTS), *(f"{s} double" for s in SHARES)]
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(columns))
+    columns = [*(f"{f.name} {f.dataType.simpleString()}" for f in others), *(f"{c} long" for c in COUNTS), *(f"{s} double" for s in SHARES)]
+    return docs.mapInArrow(run, ", ".join(columns))
 
 
 def fit_quality(measured: DataFrame, labels: DataFrame, most: int = LABELLED) -> Trees:
@@ -96,15 +96,15 @@ def fit_quality(measured: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     return fit(rows[list(SHARES)].to_numpy(), rows["quality"].to_numpy(float), np.array(list(SHARES.values())))
 
 
-def judge(docs: DataFrame, labels: DataFrame, keep_above: float = 0.5) -> DataFrame:
-    """Return ``doc_id``, the counts, ``base_failed``, ``quality`` and ``kept`` for every row of ``docs``.
+def judge(docs: DataFrame, labels: DataFrame, keep_above: float = 0.5, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Return ``ids``, the counts, ``base_failed``, ``quality`` and ``kept`` for every row of ``docs``.
 
     A document fails the fixed rules with fewer than 50 words, or with more than half
     its words in repeated three-word windows. Any other is kept when the trees, fitted
     to ``labels``, give it a quality above ``keep_above``. A null or empty text fails;
     without labels only the rules decide. Repeated rows are judged each.
     """
-    measured = stored(with_statistics(docs), "statistics")
+    measured = stored(with_statistics(docs.select(*ids, "text")), "statistics")
     trees = fit_quality(measured, labels)
 
     @F.pandas_udf("double")
@@ -113,10 +113,11 @@ def judge(docs: DataFrame, labels: DataFrame, keep_above: float = 0.5) -> DataFr
 
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = measured.withColumn("quality", score(*SHARES)).withColumn("base_failed", failed)
-    return judged.select("doc_id", *COUNTS, "base_failed", (~failed & (F.col("quality") > keep_above)).alias("kept"), "quality")
+    return judged.select(*ids, *COUNTS, "base_failed", (~failed & (F.col("quality") > keep_above)).alias("kept"), "quality")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps. A row without an id can't be matched to its verdict and stays."""
-    rejected = judge(docs, labels).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents that ``judge`` keeps, each row by its own verdict."""
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    rejected = judge(rows, labels, ids=("doc_id", "row_number")).where("NOT kept").select("row_number")
+    return rows.join(rejected, "row_number", "left_anti").select(docs.columns)

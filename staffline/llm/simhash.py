@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.components import components
-from staffline.llm.spread import map_groups
+from staffline.llm.spread import map_groups, stored
 from staffline.llm.texts import LOWER, flat, ragged_sum, text_chunks, word_bounds
 from staffline.session import materialize
 
@@ -199,7 +199,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 def one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """The documents without near duplicates: the one with the smallest id of each component stays.
 
-    Rows without an id are kept, as nothing tells them from the one that stays.
+    Of rows with the same id one stays, and a row without an id only where no other has one.
     """
-    groups = near_duplicates(docs, shingle_words, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words, distance)
+    return rows.join(groups.where("doc_id <> component_id").select("doc_id.row_number"), "row_number", "left_anti").select(docs.columns)

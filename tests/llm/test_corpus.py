@@ -311,3 +311,13 @@ def test_short_passages_with_many_edits_are_found(spark):
     covered = covered_words(spark, texts + edited)
     found = sum(len(covered[200 + i]) >= 50 for i in range(200))
     assert found >= 190, found
+
+
+def test_rows_with_equal_or_no_ids_are_judged_each(spark):
+    rng = random.Random(6)
+    long, other = " ".join(made_up_words(rng, 80)), " ".join(made_up_words(rng, 80))
+    rows = spark.createDataFrame([(1, long), (1, long), (None, long), (None, other), (2, "short"), (None, "short"), (1, "short")], "doc_id long, text string")
+    ids = lambda df: sorted((r.text, r.doc_id or 0) for r in df.collect())
+    assert ids(simhash.one_of_each(rows)) == sorted([(long, 1), (other, 0), ("short", 1)])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert ids(quality.good_documents(rows, labels)) == sorted([(long, 1), (long, 1), (long, 0), (other, 0)])
