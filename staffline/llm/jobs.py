@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import mixing, packing, passages, ppm, quality, repeats, sharding, simhash
+from staffline.llm import mixing, packing, passages, ppm, quality, repeats, sharding, simhash, url_filters, whitening
 from staffline.session import materialize
 
 HELD_OUT_FOLDS = 5
 
+# Parts of the web by the languages wanted from them.
+SITE_RULES = [
+    url_filters.site("allow", "org"),
+    url_filters.site("block", "example.org", "/es/"),
+    url_filters.site("block", "example.org", "/en/1"),
+    url_filters.site("allow", "com", "/fr/"),
+    url_filters.site("block", "com", "/de/"),
+]
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -60,3 +69,13 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(documents(spark, data_dir).select("doc_id", size.alias("size"), crc.alias("text_crc32"), sharding.text_key().alias("key")))
     grown = F.lit(None).cast("int").alias("grown_shard")
     return sharding.shard_documents(rows).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest components of each embedding, decorrelated and of equal variance."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to take, by their URLs."""
+    return url_filters.judge(spark.read.parquet(f"{data_dir}/pages.parquet"), SITE_RULES)
