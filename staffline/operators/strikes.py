@@ -83,6 +83,11 @@ def replay(
     walked = strike_days(day_counts, roles, first_day, as_of, cooldown, limit).where(
         F.col("day") == F.coalesce(F.col("_term"), F.col("_last"))
     )
+    return after_quiet_days(walked, as_of, cooldown)
+
+
+def after_quiet_days(walked: DataFrame, as_of: dt.date, cooldown: int = COOLDOWN_DAYS) -> DataFrame:
+    """The state on ``as_of`` of people whose last strikes (``day, last_strike_at``) left ``_count`` or ended in ``_term``."""
     quiet = F.floor(F.datediff(F.lit(as_of), F.col("day")) / cooldown)
     forgiven = F.when(F.col("_term").isNull(), F.least(quiet, F.col("_count"))).otherwise(F.lit(0))
     with_forgiven = walked.withColumn("_forgiven", forgiven.cast("bigint"))

@@ -4,7 +4,8 @@ Under one root folder lie ``batches`` (staged periods) and ``messages`` (moderat
 chat), each with a partition for every day, and the state after each day:
 ``periods``, ``ledger`` and ``ladder``, one snapshot a day, with the day's ``strikes``
 and the ``roles`` of their holders. A day reads its own
-partitions and the state of the day before, so it can be run again.
+partitions and the state of the day before, so it can be run again. A whole span is
+settled at once, person by person, to the same state.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import types as T
 from staffline.operators import messages as msg
 from staffline.operators import periods as pr
 from staffline.operators import strikes as st
+from staffline.operators import timelines
 from staffline.plans.daily import HISTORY_SCHEMA, LADDER_SCHEMA, LEDGER_SCHEMA
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, moderated, staged_periods
-from staffline.session import new_work_dir, use_utc
-from staffline.sources import feeds, sinks
+from staffline.session import materialize, new_work_dir, use_utc
+from staffline.sources import sinks
 
 STATE = {"periods": HISTORY_SCHEMA, "ledger": LEDGER_SCHEMA, "ladder": LADDER_SCHEMA}
 STRIKES_SCHEMA = "employee_id bigint, day date, strike_count bigint, last_strike_at timestamp"
@@ -37,7 +39,7 @@ def start_state(spark: SparkSession, root: str, day_before: dt.date) -> None:
 
 
 def land_inputs(spark: SparkSession, data_dir: str, root: str, first_day: dt.date, last_day: dt.date) -> None:
-    """Store the staged periods and moderated messages of a span, each day in its own partition."""
+    """Store the staged periods and moderated messages from the first day on, each day in its own partition."""
     staged = staged_periods(spark, data_dir, first_day=first_day, last_day=last_day)
     sinks.replace_partitions(staged.withColumn("day", F.col("processed_date")), f"{root}/batches", ["day"])
     messages = msg.retained_messages(moderated(spark, data_dir), first_day)
@@ -90,6 +92,40 @@ def settle_day(spark: SparkSession, root: str, day: dt.date, batches: DataFrame,
             done.result()
 
 
+def settle_span(spark: SparkSession, root: str, last_day: dt.date) -> None:
+    """Settle all stored days up to ``last_day`` at once, from an empty history and ledger.
+
+    ``people`` then tells the state after every day. That of the last two days is stored as
+    the daily settlement stores it, which can so repeat the last day or go on with the next.
+    """
+    batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{root}/batches").drop("day")
+    counts = msg.daily_strike_counts(stored_messages(spark, root).where(F.col("day") <= F.lit(last_day)))
+    timelines.settle_people(batches, counts).write.mode("overwrite").parquet(f"{root}/people")
+    for day in (last_day - dt.timedelta(days=1), last_day):
+        restore_day(spark, root, day)
+
+
+def settled_people(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/people")
+
+
+def strike_state_on(people: DataFrame, day: dt.date) -> DataFrame:
+    """Strikes of everyone who holds some after ``day``."""
+    log = timelines.strike_log(people).where(F.col("day") <= F.lit(day))
+    last = log.groupBy("employee_id").agg(F.max_by(F.struct("*"), "day").alias("last")).select("last.*").where("not dismissed")
+    none = F.lit(None).cast("date").alias("_term")
+    return st.after_quiet_days(last.withColumnRenamed("strike_count", "_count").select("*", none), day)
+
+
+def restore_day(spark: SparkSession, root: str, day: dt.date) -> None:
+    """Store the state after ``day`` of a settled span, to settle the next day from it."""
+    people = settled_people(spark, root)
+    state = strike_state_on(people, day)
+    sinks.write_snapshot(timelines.history_on(timelines.history_versions(people), day), root, "periods", day)
+    sinks.write_snapshot(st.ledger_of(state), root, "ledger", day)
+    sinks.write_snapshot(st.ladder_of(state), root, "ladder", day)
+
+
 def settle_workforce_days(
     spark: SparkSession,
     data_dir: str,
@@ -97,13 +133,14 @@ def settle_workforce_days(
     last_day: dt.date = LAST_DAY,
     root: str | None = None,
 ) -> DataFrame:
-    """Employment history after settling every day of the span in order, dismissals included."""
+    """Employment history after settling every day of the span in order, dismissals included.
+
+    Strikes are counted from the stored messages; those dated before the last day then go.
+    """
     use_utc(spark)
     root = root or new_work_dir(spark, "settlement")
-    start_state(spark, root, first_day - dt.timedelta(days=1))
     land_inputs(spark, data_dir, root, first_day, last_day)
-    batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{root}/batches")
-    messages = stored_messages(spark, root)
-    for day in feeds.day_span(first_day, last_day):
-        settle_day(spark, root, day, batches, messages)
-    return sinks.read_snapshot(spark, root, "periods", last_day)
+    settle_span(spark, root, last_day)
+    kept = materialize(stored_messages(spark, root).where(F.col("day") >= F.lit(last_day)))
+    kept.write.mode("overwrite").partitionBy("day").parquet(f"{root}/messages")
+    return sinks.read_snapshot(spark, root, "periods", last_day, schema=HISTORY_SCHEMA)

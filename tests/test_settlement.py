@@ -83,3 +83,20 @@ def test_days_settled_in_order(spark, tmp_path):
     settlement.settle_day(spark, root, LAST, stored, messages)
     again = spark_bag(sinks.read_snapshot(spark, root, "periods", LAST).select(*models.COLS))
     assert again == expected, diff(again, expected)
+
+
+def test_span_equals_days_settled_one_by_one(spark, tmp_path):
+    write_inputs(spark, tmp_path / "in")
+    span, daily = str(tmp_path / "span"), str(tmp_path / "daily")
+    settlement.settle_workforce_days(spark, str(tmp_path / "in"), FIRST, LAST, span)
+    settlement.start_state(spark, daily, FIRST - dt.timedelta(days=1))
+    settlement.land_inputs(spark, str(tmp_path / "in"), daily, FIRST, LAST)
+    batches = spark.read.schema(settlement.BATCH_SCHEMA).parquet(f"{daily}/batches")
+    messages = settlement.stored_messages(spark, daily)
+    for n in range(LAST.day):
+        day = FIRST + dt.timedelta(days=n)
+        settlement.settle_day(spark, daily, day, batches, messages)
+        settlement.restore_day(spark, span, day)
+        for name in settlement.STATE:
+            got, expected = (spark_bag(sinks.read_snapshot(spark, at, name, day)) for at in (span, daily))
+            assert got == expected, (name, day, diff(got, expected))
