@@ -1,4 +1,4 @@
-"""The daily 07:00 chain and the stored tables it maintains.
+"""Daily loads and strike settlement, and the stored tables that they maintain.
 
 State lives under one root folder:
 
@@ -9,10 +9,9 @@ State lives under one root folder:
   for each year. The first run of a year opens its book with the rows that are
   still live and moves the others to the archive; the closed book stays, so that
   run can be repeated like any other;
-* ``periods`` and ``headcount``: mutable, one snapshot folder per day, each
+* ``ledger``, ``ladder`` and ``terminated``: mutable, one snapshot folder per day, each
   computed from the previous day's snapshot and never written over a folder
-  the plan reads;
-* ``potential_leave``: a report, overwritten whole.
+  the plan reads.
 
 No stored partition of an earlier run is ever deleted.
 """
@@ -26,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.operators import leave as lv
-from staffline.operators import periods as pr
 from staffline.operators import staff as sf
-from staffline.plans.inputs import FIRST_DAY, LAST_DAY, holiday_dates, staged_periods, table
+from staffline.plans.inputs import FIRST_DAY, LAST_DAY, table
 from staffline.session import materialize, new_work_dir, use_utc
 from staffline.sources import feeds, sinks
 
@@ -198,66 +196,6 @@ def rerun_days(spark: SparkSession, data_dir: str, root: str, days: list[dt.date
         load_leave_day(spark, data_dir, root, day)
 
 
-# ------------------------------------------------------------ daily chain
-
-
-def bootstrap_state(spark: SparkSession, data_dir: str, root: str, through: dt.date) -> None:
-    """Backfill the stored tables through ``through`` with the one-pass jobs."""
-    load_employees_span(spark, data_dir, root, FIRST_DAY, through)
-    load_leave_span(spark, data_dir, root, FIRST_DAY, through)
-    batches = staged_periods(spark, data_dir, last_day=through)
-    sinks.write_snapshot(pr.merge_history(batches), root, "periods", through)
-    sinks.write_snapshot(pr.upsert_headcount_over_days(pr.active_intervals(batches), through), root, "headcount", through)
-
-
-def refresh_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> DataFrame:
-    """The daily chain for ``day`` over the state of the day before.
-
-    Arrival check, employee load, history merge, headcount upsert, leave load
-    and heavy-leave report. A feed with no file in the window skips its load.
-    Returns the arrival manifest of the day (feed, file_name, row_count).
-    """
-    use_utc(spark)
-    manifest = feeds.arrival_manifest(
-        {name: table(spark, data_dir, name) for name in feeds.DAILY_FEEDS}, day, day
-    )
-    arrived = {r["feed"] for r in manifest.select("feed").distinct().collect()}
-    if "staff_feed" in arrived:
-        load_employees_day(spark, data_dir, root, day)
-
-    prev = day - dt.timedelta(days=1)
-    history = sinks.read_snapshot(spark, root, "periods", prev)
-    if "period_feed" in arrived:
-        runs = feeds.arrivals(table(spark, data_dir, "period_feed"), day).withColumn("run_day", F.lit(day))
-        batch = pr.top_salary_per_period(pr.typed_periods(runs))
-        history = pr.merge_day(history, batch)
-    sinks.write_snapshot(history, root, "periods", day)
-    history = sinks.read_snapshot(spark, root, "periods", day)
-
-    previous = sinks.read_snapshot(spark, root, "headcount", prev)
-    current = pr.active_headcount(history)
-    upserted = previous.join(current, "designation", "full").select(
-        "designation",
-        F.coalesce(current["active_employee_count"], previous["active_employee_count"]).alias("active_employee_count"),
-    )
-    sinks.write_snapshot(upserted, root, "headcount", day)
-
-    if "leave_feed" in arrived:
-        load_leave_day(spark, data_dir, root, day)
-    live = stored_leave(spark, root, day).where(F.col("stored_in") == "leave").drop("stored_in")
-    sinks.overwrite_table(lv.heavy_leave(live, holiday_dates(spark, data_dir), day), f"{root}/potential_leave/day={day}")
-    return manifest
-
-
-def daily_hr_refresh(spark: SparkSession, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
-    """Backfill the state through the day before ``day``, run the daily chain for ``day``,
-    and return the headcount table it leaves."""
-    root = new_work_dir(spark, "daily")
-    bootstrap_state(spark, data_dir, root, day - dt.timedelta(days=1))
-    refresh_day(spark, data_dir, root, day)
-    return sinks.read_snapshot(spark, root, "headcount", day)
-
-
 def rerun_after_failure_base(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     """Backfill the employee and leave loads of the span into a fresh root; returns (root, employees)."""
     root = new_work_dir(spark, "reruns")
