@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staffline.operators import leave as lv
 from staffline.operators import periods as pr
 from staffline.operators import staff as sf
+from staffline.plans.history import merge_changes
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, holiday_dates, leave_runs, staged_periods, table
 from staffline.session import materialize, new_work_dir, use_utc
 from staffline.sources import commits, feeds
@@ -44,13 +45,6 @@ def stored(spark: SparkSession, root: str, name: str, through: dt.date | None =
     return rows.drop("in_post")
 
 
-def history_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows that a day's periods add to the history and remove from it; only people in the batch are read."""
-    people = batch.select("emp_id").distinct()
-    theirs = history.join(people, history["emp_id"].eqNullSafe(people["emp_id"]), "left_semi").select(*pr.HISTORY_COLUMNS)
-    return commits.differences(theirs, pr.merge_day(theirs, batch))
-
-
 def next_headcount(headcount: DataFrame, changes: DataFrame) -> DataFrame:
     """The report after a day that changed the history so; a designation with nobody left keeps its last count."""
     sign = F.when(F.col("change") == commits.ADDED, 1).otherwise(-1)
@@ -101,7 +95,7 @@ def run_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> Iter
 
     history = stored(spark, root, "periods", before)
     batch = materialize(pr.top_salary_per_period(pr.typed_periods(landed("period_feed"))))
-    changes = materialize(history_changes(history, batch))
+    changes = materialize(merge_changes(history, batch))
     if len(commits.parts_in_effect(spark, root, "periods", before)) < HISTORY_PARTS:
         run.write(changes, "periods")
     else:
@@ -130,6 +124,45 @@ def run_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> Iter
     yield "potential_leave"
 
 
+def bring_in_late_files(spark: SparkSession, data_dir: str, root: str, last_day: dt.date) -> None:
+    """Correct the tables as if the files that missed their windows had come in time.
+
+    A late file belongs to the day of its own time. The history of people in late files is built
+    anew from all their periods; that of others stays. A second call finds nothing to correct, but
+    one is due after a day has run again.
+    """
+    use_utc(spark)
+    run = commits.Run(spark, root, last_day, amends=True)
+
+    def dated(feed: str) -> DataFrame:
+        return feeds.with_file_day(table(spark, data_dir, feed), FIRST_DAY, last_day)
+
+    staff = dated("staff_feed")
+    days = materialize(staff.where(feeds.is_late()).select(F.col("run_day").alias("processed_date")).distinct())
+    loaded = stored(spark, root, "employees").join(days, "processed_date", "left_semi")
+    complete = sf.employees_to_write(sf.typed_employees(staff)).join(days, "processed_date", "left_semi").select(loaded.columns)
+    run.write(commits.differences(loaded, complete).drop("change"), "employees")
+
+    periods = dated("period_feed")
+    people = materialize(pr.typed_periods(periods.where(feeds.is_late())).select("emp_id").distinct())
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return rows.join(people, rows["emp_id"].eqNullSafe(people["emp_id"]), "left_semi")
+
+    corrected = pr.merge_history(materialize(pr.top_salary_per_period(theirs(pr.typed_periods(periods)))))
+    changes = materialize(commits.differences(theirs(stored(spark, root, "periods")), corrected))
+    run.write(changes, "periods")
+    headcount = commits.read_table(spark, root, "headcount", SCHEMAS["headcount"])
+    run.write(next_headcount(headcount, changes), "headcount", whole=True)
+
+    # a late line can change which of a day's applications is kept
+    leave = materialize(lv.stored_leave(lv.clean_leave(dated("leave_feed")), last_day))
+    live = run.write(leave.where("stored_in = 'leave'").drop("stored_in"), "leave", whole=True)
+    run.write(leave.where("stored_in = 'archive'").drop("stored_in"), "leave_archive", whole=True)
+    run.write(lv.heavy_leave(live, holiday_dates(spark, data_dir), last_day), "potential_leave", whole=True)
+    run.commit()
+
+
 def refresh_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> None:
     """Run the whole chain for ``day``."""
     for _ in run_day(spark, data_dir, root, day):
@@ -142,3 +175,11 @@ def daily_hr_refresh(spark: SparkSession, data_dir: str, day: dt.date = LAST_DAY
     backfill(spark, data_dir, root, day - dt.timedelta(days=1))
     refresh_day(spark, data_dir, root, day)
     return stored(spark, root, "headcount")
+
+
+def backfill_late_files(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
+    """The employment history once files that missed their windows are brought into the stored tables."""
+    root = new_work_dir(spark, "refresh")
+    backfill(spark, data_dir, root, last_day)
+    bring_in_late_files(spark, data_dir, root, last_day)
+    return stored(spark, root, "periods")

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD = "sequence long, day date, parts array<struct<table:string, path:string, whole:boolean>>"
+RECORD = "sequence long, day date, amends boolean, parts array<struct<table:string, path:string, whole:boolean>>"
 ADDED, REMOVED = "added", "removed"
 
 
@@ -35,10 +35,11 @@ def parts_in_effect(spark: SparkSession, root: str, table: str, through: dt.date
     """Folders that make up a table after the run of ``through``, or after the last one.
 
     A day that ran again replaces its earlier run, and with it those of later days, which had built on that.
+    A run that ``amends`` the tables of its day adds to them instead.
     """
     runs: list = []
     for record in _records(spark, root):
-        runs = [run for run in runs if run.day < record.day] + [record]
+        runs = [run for run in runs if run.day < record.day or record.amends] + [record]
     paths: list[str] = []
     for part in (p for run in runs if through is None or run.day <= through for p in run.parts if p.table == table):
         paths = [part.path] if part.whole else [*paths, part.path]
@@ -74,6 +75,7 @@ class Run:
     spark: SparkSession
     root: str
     day: dt.date
+    amends: bool = False
     parts: list[tuple[str, str, bool]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -87,5 +89,5 @@ class Run:
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
 
     def commit(self) -> None:
-        record = self.spark.createDataFrame([(self.sequence, self.day, self.parts)], RECORD)
+        record = self.spark.createDataFrame([(self.sequence, self.day, self.amends, self.parts)], RECORD)
         record.coalesce(1).write.mode("append").json(f"{self.root}/commits")

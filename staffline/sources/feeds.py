@@ -99,6 +99,19 @@ def with_run_day(feed: DataFrame, first_day: dt.date, last_day: dt.date) -> Data
     )
 
 
+def with_file_day(feed: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rows of all files dated from ``first_day`` to ``last_day``, in time for a run or not; ``run_day`` is the file's day."""
+    start = dt.datetime.combine(first_day, dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    dated = feed.where((F.col("file_time") >= F.lit(start)) & (F.col("file_time") < F.lit(end)))
+    return dated.withColumn("run_day", F.to_date("file_time"))
+
+
+def is_late() -> Column:
+    """True for rows of files that missed the window of their day."""
+    return arrival_day(F.col("file_time")).isNull()
+
+
 def files_of(feed: DataFrame) -> DataFrame:
     """One row per landing file: name, modification time and number of rows."""
     return feed.groupBy("file_name", "file_time").agg(F.count(F.lit(1)).alias("row_count"))

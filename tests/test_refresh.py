@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffline.operators import leave as lv
 from staffline.plans import history, leave, refresh
@@ -60,3 +61,32 @@ def test_differences_count_repeated_rows(spark):
     frame = lambda rows: spark.createDataFrame([(r,) for r in rows], "n int")
     changed = commits.differences(frame([1, 1, None, 2]), frame([1, None, 3, 3]))
     assert sorted((r.n, r.change) for r in changed.collect()) == [(1, "removed"), (2, "removed"), (3, "added"), (3, "added")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_late_files_count_as_if_in_time(spark, root, scale, tmp_path):
+    data_dir, store, last = f"{root}/{scale}", str(tmp_path / "store"), dt.date(2024, 6, 30)
+    refresh.backfill(spark, data_dir, store, last)
+    refresh.bring_in_late_files(spark, data_dir, store, last)
+    corrected = tables(spark, store)
+
+    # the same files, all moved into their windows
+    for name in ("staff_feed", "period_feed", "leave_feed", "holiday_feed"):
+        landed = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        on_time = F.date_trunc("day", "file_time") if name != "holiday_feed" else F.col("file_time")
+        landed.withColumn("file_time", on_time).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    refresh.backfill(spark, f"{tmp_path}/in", f"{tmp_path}/expected", last)
+    expected = tables(spark, f"{tmp_path}/expected")
+    for name in set(expected) - {"headcount"}:  # which keeps the last count of roles that only the past knew
+        assert corrected[name] == expected[name], (name, diff(corrected[name], expected[name]))
+    refresh.bring_in_late_files(spark, data_dir, store, last)
+    assert tables(spark, store) == corrected
+
+
+def test_history_read_back_from_its_changes(spark, root, tmp_path):
+    data_dir, day = f"{root}/sf0.001", dt.date(2024, 3, 7)
+    changes = history.period_history_changes(spark, data_dir, root=str(tmp_path))
+    before = spark_bag(changes)
+    assert spark_bag(history.history_as_of(changes, day)) == spark_bag(history.merge_periods(spark, data_dir, day))
+    history.merge_day_again(spark, data_dir, str(tmp_path), day)
+    assert spark_bag(spark.read.parquet(f"{tmp_path}/period_changes").select(changes.columns)) == before
