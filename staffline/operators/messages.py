@@ -103,14 +103,18 @@ def moderate(messages: DataFrame, words: DataFrame, words_inline: list[str] | No
     """Typed messages with ``is_flagged``.
 
     With a bounded word set (the normal case) the flag is one array expression
-    per row. A very large word set is matched by joining distinct tokens with
-    the words and folding the hits back per message.
+    per row; a very large word set is joined with the tokens.
     """
     listed = words_inline if words_inline is not None else inline_words(words)
     if listed is not None:
         return messages.withColumn("is_flagged", flag_expression(listed)).select(
             *MESSAGE_COLUMNS, *[c for c in messages.columns if c not in MESSAGE_COLUMNS]
         )
+    return moderate_by_join(messages, words)
+
+
+def moderate_by_join(messages: DataFrame, words: DataFrame) -> DataFrame:
+    """The same without bringing the words to the driver: tokens are joined with them."""
     keyed = messages.withColumn("_mid", F.monotonically_increasing_id())
     hits = (
         keyed.select("_mid", F.explode(tokens("msg_text")).alias("word"))

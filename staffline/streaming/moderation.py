@@ -1,7 +1,7 @@
 """Continuous moderation of the chat topic with Structured Streaming.
 
-The stream is stateless: each micro-batch is parsed and flagged with the same
-column expressions as the batch jobs and appended to the message table. The
+The stream is stateless: each micro-batch is parsed and flagged as in the batch
+jobs and appended to the message table (:mod:`staffline.streaming.message_table`). The
 sink writes each batch into its own ``(day, batch_id)`` partitions with
 dynamic overwrite, so a batch replayed after a restart replaces its own output
 and every record lands exactly once. Offsets live in the checkpoint.
@@ -9,6 +9,8 @@ and every record lands exactly once. Offsets live in the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staffline.operators import messages as msg
 from staffline.session import use_utc
 from staffline.sources import sinks
+from staffline.streaming.message_table import create_message_table, message_table
 
 # Columns of a record as Spark's Kafka source delivers it.
 RECORD_SCHEMA = T.StructType(
@@ -60,21 +63,21 @@ def record_stream(
     return reader.parquet(path)
 
 
-def moderated_stream(records: DataFrame, words: list[str]) -> DataFrame:
-    """Parsed, cleaned and flagged messages of a record stream (no Python worker)."""
-    return (
-        msg.parse_records(records)
-        .withColumn("is_flagged", msg.flag_expression(words))
-        .select(*msg.MESSAGE_COLUMNS)
-    )
+def moderated_batch(records: DataFrame, words: DataFrame) -> DataFrame:
+    """Parsed, cleaned and flagged messages of one micro-batch.
 
+    The words are joined in each batch, so a changed word table counts from the next one on.
+    """
+    return msg.moderate_by_join(msg.parse_records(records), words).select(*msg.MESSAGE_COLUMNS)
 
-def _append_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("day", F.to_date("msg_timestamp")).withColumn("batch_id", F.lit(batch_id))
-        sinks.replace_partitions(out, table_path, ["day", "batch_id"])
 
-    return write
+def _start(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (
+        records.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": MICRO_BATCH_INTERVAL}))
+        .start()
+    )
 
 
 def start_moderation(
@@ -83,32 +86,24 @@ def start_moderation(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the moderation query. The flag words are read once, here, when the stream starts.
+    """Start the moderation query, which appends the flagged messages of every batch to the message table.
 
     ``trigger`` defaults to a micro-batch every 30 seconds; tests and backfills
-    pass ``{"availableNow": True}``.
+    pass ``{"availableNow": True}``. ``after_batch`` is called with the number of each stored
+    batch, again if the batch is; the next batch waits for it.
     """
-    listed = sorted(r.word for r in words.collect())
-    flagged = moderated_stream(records, listed)
-    return (
-        flagged.writeStream.foreachBatch(_append_batch(table_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": MICRO_BATCH_INTERVAL}))
-        .start()
-    )
 
+    create_message_table(records.sparkSession, table_path)
 
-def message_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The message table written by the stream, without its partition columns."""
-    return spark.read.parquet(table_path).select(*msg.MESSAGE_COLUMNS)
-
-
-def _overwrite_counts(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.overwrite_table(batch, table_path)
+        messages = moderated_batch(batch, words).withColumn("day", F.to_date("msg_timestamp"))
+        sinks.replace_partitions(messages.withColumn("batch_id", F.lit(batch_id)), table_path, ["day", "batch_id"])
+        if after_batch:
+            after_batch(batch_id)
 
-    return write
+    return _start(records, write, checkpoint, trigger)
 
 
 def start_daily_counts(
@@ -120,21 +115,27 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Messages and flagged messages per UTC day, kept up to date as batches arrive.
 
-    A one-day tumbling window on the message time with no watermark: a late
-    record still counts in its own day. State is one row per day, so it stays
-    small; each batch rewrites the whole (small) result table.
+    Each batch adds its counts to the totals that the one before left, one row a day, so a late
+    record still counts in its own day and a repeated batch counts once. See :func:`daily_counts`.
     """
-    listed = sorted(r.word for r in words.collect())
-    counts = (
-        moderated_stream(records, listed)
-        .groupBy(F.window("msg_timestamp", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_flagged").alias("flagged"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "messages", "flagged")
-    )
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_counts(table_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": MICRO_BATCH_INTERVAL}))
-        .start()
-    )
+    spark = records.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date("msg_timestamp").alias("day")
+        counts = moderated_batch(batch, words).select(day, F.lit(1).alias("messages"), F.col("is_flagged").cast("int").alias("flagged"))
+        if batch_id:
+            counts = counts.unionByName(spark.read.schema(COUNTS).parquet(f"{table_path}/batch={batch_id - 1}"))
+        totals = counts.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("messages", "flagged")])
+        sinks.overwrite_table(totals, f"{table_path}/batch={batch_id}")
+
+    return _start(records, write, checkpoint, trigger)
+
+
+COUNTS = "day date, messages bigint, flagged bigint"
+
+
+def daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts after the last batch."""
+    totals = spark.read.schema(f"{COUNTS}, batch bigint").parquet(table_path)
+    last = totals.agg(F.max("batch")).scalar()
+    return totals.where(F.col("batch") == last).drop("batch")
