@@ -20,7 +20,7 @@ from staffline.operators import messages as msg
 from staffline.operators import strikes as st
 from staffline.sources import sinks
 from staffline.streaming.message_table import SCHEMA as MESSAGES
-from staffline.streaming.message_table import create_message_table, message_table
+from staffline.streaming.message_table import create_message_table
 
 STRIKES = "employee_id bigint, strike_count bigint, last_strike_at timestamp, day date"
 LEDGER = (
@@ -37,10 +37,17 @@ def create_tables(spark: SparkSession, root: str) -> None:
 
 
 def settle_through(spark: SparkSession, root: str, roles: DataFrame, first_day: dt.date, last_day: dt.date, batch_id: int) -> None:
-    """Settle the days up to ``last_day`` with the messages stored up to ``batch_id``.
+    """Settle the days up to ``last_day`` with the messages stored up to ``batch_id``."""
+    stored = spark.read.schema(MESSAGES).parquet(f"{root}/messages")
+    _settle(spark, root, stored, roles, first_day, last_day, batch_id)
 
-    Only days with new messages are counted, and only ledgers from the first of them on are
-    written. The same call twice leaves the same tables.
+
+def _settle(
+    spark: SparkSession, root: str, stored: DataFrame, roles: DataFrame, first_day: dt.date, last_day: dt.date, batch_id: int
+) -> None:
+    """Only days with new messages are counted, and only ledgers from the first of them on are written.
+
+    The same call twice leaves the same tables. ``stored`` is the message table as the stream wrote it, listed once.
     """
     settled = spark.read.schema(LEDGER).parquet(f"{root}/ledger").where("employee_id is null")
     done, known = settled.agg(F.max("day"), F.max("batch_id")).first()
@@ -49,13 +56,11 @@ def settle_through(spark: SparkSession, root: str, roles: DataFrame, first_day:
 
     new = (F.col("batch_id") > F.lit(-1 if known is None else known)) | (F.col("day") >= F.lit(since))
     span = F.col("day").between(F.lit(first_day), F.lit(last_day))
-    added = spark.read.schema(MESSAGES).parquet(f"{root}/messages").where(new & span)
-    days = sorted(row.day for row in added.select("day").distinct().collect())
+    days = sorted(row.day for row in stored.where(new & span).select("day").distinct().collect())
     start = min([*days, since])
     if start > last_day:
         return
-    stored = message_table(spark, f"{root}/messages", "day").where(F.col("day").isin(days))
-    sinks.replace_partitions(msg.daily_strike_counts(stored), f"{root}/strikes", ["day"])
+    sinks.replace_partitions(msg.daily_strike_counts(stored.where(F.col("day").isin(days))), f"{root}/strikes", ["day"])
 
     counts = spark.read.schema(STRIKES).parquet(f"{root}/strikes")
     ledgers = st.ledger_by_day(counts, roles, first_day, last_day).where(F.col("day") >= F.lit(start))
@@ -72,10 +77,10 @@ def settle_with_stream(spark: SparkSession, root: str, roles: DataFrame, first_d
     create_tables(spark, root)
 
     def settle(batch_id: int) -> None:
-        batch = spark.read.schema(MESSAGES).parquet(f"{root}/messages").where(F.col("batch_id") == batch_id)
-        latest = batch.agg(F.max("day")).first()[0]
+        stored = spark.read.schema(MESSAGES).parquet(f"{root}/messages")
+        latest = stored.where(F.col("batch_id") == batch_id).agg(F.max("day")).first()[0]
         if latest and latest > first_day:
-            settle_through(spark, root, roles, first_day, min(latest - dt.timedelta(days=1), last_day), batch_id)
+            _settle(spark, root, stored, roles, first_day, min(latest - dt.timedelta(days=1), last_day), batch_id)
 
     return settle
 
