@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Daily landing files are loaded when modified in [d 00:00:00, d 07:00:00] UTC.
 WINDOW_OPENS = dt.timedelta(hours=0)
 WINDOW_CLOSES = dt.timedelta(hours=7)
 
+#: Fields that a CSV line may have unless told otherwise.
+CSV_WIDTH = 50
+
 DAILY_FEEDS = ("staff_feed", "period_feed", "leave_feed")
 
 
@@ -27,36 +29,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, paths: list[str] | str, line_sep: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: list[str] | str, columns: list[str] | None = None, line_sep: str | None = None, width: int = CSV_WIDTH
+) -> DataFrame:
     """Scan header CSV files as text columns, bound by header name, with file metadata.
 
-    Files may order their columns differently: those with the same header line are
-    read together, and a column that some files lack is NULL there. Quoted fields may
+    Files may order their columns differently, and a column that some files lack is NULL there:
+    each line meets the header of its own file, so any number of files and headers takes one scan.
+    Without ``columns``, another scan finds all their names. Quoted fields may
     hold line breaks; quotes in them are doubled. An empty field is NULL, quoted or not.
     Without ``line_sep``, each file's first line break tells how its lines end.
+    A line with more than ``width`` fields fails. No files give no rows.
     """
-    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"'}
+    options = {"header": False, "multiLine": True, "escape": '"', "recursiveFileLookup": True, "enforceSchema": True}
     if line_sep:
         options["lineSep"] = line_sep
-    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value"
+    fields = [f"f{i}" for i in range(width + 1)]
+    parsed = spark.read.options(**options).schema(", ".join(f"{f} string" for f in fields)).csv(paths)
+    too_wide = F.when(F.col(fields[-1]).isNotNull(), F.raise_error(F.lit(f"a CSV line has more than {width} fields")))
+    # one task reads a file in order, so its first line has the lowest number
+    lines = parsed.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.coalesce(too_wide.cast("array<string>"), F.array(*fields[:-1])).alias("values"),
+        F.monotonically_increasing_id().alias("line"),
     )
-    # a file's first block is read by one task in order, so ``first`` is its header line
-    headers = lines.where("at = 0").groupBy("file").agg(F.first("value").alias("header"))
-    alike = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    if not alike:
-        raise ValueError(f"no CSV file with a header line in {paths}")
-
-    def scan(files: list[str]) -> DataFrame:
-        raw = spark.read.options(**options).csv([unquote(f) for f in files])
-        return raw.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-            *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns],
-        )
+    in_file = Window.partitionBy("file_name").orderBy("line")
+    bound = lines.withColumns({"header": F.first("values").over(in_file), "at": F.row_number().over(in_file)}).where("at > 1")
+    if columns is None:
+        names = bound.select(F.explode("header").alias("name")).where("name is not null").distinct().orderBy("name")
+        columns = [row["name"] for row in names.collect()]
+
+    def field(name: str) -> Column:
+        at = F.array_position("header", F.lit(name)).cast("int")
+        return F.nullif(F.get("values", at - 1), F.lit("")).alias(name)
 
-    parts = [scan(row["files"]) for row in alike]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return bound.select("file_name", "file_time", *[field(name) for name in columns])
 
 
 def window_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:

@@ -81,3 +81,11 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     (tmp_path / "d.csv").write_text("emp_id,name\n9,\"Li, Wei\"\n")
     rows = feeds.read_csv(spark, str(tmp_path)).select("emp_id", "name", "age").collect()
     assert sorted(map(tuple, rows)) == [("7", "Ann", "30"), ("8", "bob", "41"), ("9", "Li, Wei", None)]
+
+
+def test_odd_csv_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'emp_id,name,extra\r\n007,"two\r\nlines ""x""",\r\n"",TRUE,1.50\r\n')
+    (tmp_path / "b.csv").write_text("")
+    (tmp_path / "c.csv").write_text("name,emp_id\n")
+    rows = feeds.read_csv(spark, str(tmp_path), ["emp_id", "name", "extra", "none"]).drop("file_name", "file_time").collect()
+    assert sorted(map(tuple, rows), key=str) == [("007", 'two\nlines "x"', None, None), (None, "TRUE", "1.50", None)]
