@@ -140,8 +140,8 @@ def load_leave_day(spark: SparkSession, data_dir: str, root: str, day: dt.date,
     typed = lv.clean_leave(feeds.arrivals(landed, day).withColumn("run_day", F.lit(day)))
     sinks.replace_day(lv.daily_live_rows(typed, lv.ACTIVE), _leave_book(root, day.year, "loaded"), "run_day", day)
     sinks.replace_day(lv.daily_archive_rows(typed), f"{root}/leave_archive/part=late", "run_day", day)
-    earlier = feeds.with_run_day(landed, dt.date(day.year - 1, 1, 1), day - dt.timedelta(days=1))
-    last_run = earlier.agg(F.max("run_day")).first()[0]
+    # however long ago: a year may have passed without any leave file
+    last_run = landed.where(F.col("file_time") < F.lit(feeds.window_bounds(day)[0])).agg(F.max(feeds.arrival_day(F.col("file_time")))).first()[0]
     if last_run and last_run.year < day.year:
         open_leave_book(spark, root, day, last_run.year)
 

@@ -12,6 +12,9 @@ from staffline.session import new_work_dir
 from staffline.sources import feeds, sinks
 
 
+EMPLOYEES = "name string, age int, emp_id bigint, processed_date date"
+
+
 def _typed_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.typed_employees(daily_runs(spark, data_dir, "staff_feed"))
 
@@ -25,7 +28,7 @@ def store_employees(landed: DataFrame, root: str, first_day=FIRST_DAY, last_day=
     typed = sf.typed_employees(feeds.with_run_day(landed, first_day, last_day))
     sinks.replace_partitions(sf.employees_to_write(typed), f"{root}/employees", ["processed_date"])
     sinks.replace_partitions(sf.employee_quarantine(typed), f"{root}/employee_quarantine", ["processed_date"])
-    return landed.sparkSession.read.parquet(f"{root}/employees").select("name", "age", "emp_id", "processed_date")
+    return landed.sparkSession.read.schema(EMPLOYEES).parquet(f"{root}/employees")
 
 
 def load_employees(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -41,13 +44,16 @@ def employee_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_upload(checked: DataFrame, newest: DataFrame, root: str, name: str, columns: list[str]) -> DataFrame:
     """Add an upload's rows to a yearly table, bad ones to its quarantine; loading the file again replaces them.
 
-    Each upload has a partition of its own, named by a hash of its file name.
+    Each upload has a partition of its own, named by a hash of its file name. Without an upload nothing is loaded.
     """
+    good = checked.where("size(reasons) = 0").select(columns)
     upload = newest.select(F.xxhash64("file_name").alias("upload")).first()
+    # a table that no upload has filled yet is there all the same
+    good.limit(0).withColumn("upload", F.lit(0)).write.mode("ignore").partitionBy("upload").parquet(f"{root}/{name}")
     if upload:
         part = f"upload={upload['upload']}"
         checked.where("size(reasons) > 0").write.mode("overwrite").parquet(f"{root}/{name}_quarantine/{part}")
-        checked.where("size(reasons) = 0").select(columns).write.mode("overwrite").parquet(f"{root}/{name}/{part}")
+        good.write.mode("overwrite").parquet(f"{root}/{name}/{part}")
     return checked.sparkSession.read.schema(checked.select(columns).schema).parquet(f"{root}/{name}").select(columns)
 
 

@@ -89,3 +89,15 @@ def test_odd_csv_files(spark, tmp_path):
     (tmp_path / "c.csv").write_text("name,emp_id\n")
     rows = feeds.read_csv(spark, str(tmp_path), ["emp_id", "name", "extra", "none"]).drop("file_name", "file_time").collect()
     assert sorted(map(tuple, rows), key=str) == [("007", 'two\nlines "x"', None, None), (None, "TRUE", "1.50", None)]
+
+
+def test_leave_survives_a_year_without_files(spark, tmp_path):
+    days = [dt.datetime(2022, 12, 15, 3, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, 3, 3, tzinfo=dt.timezone.utc)]
+    rows = [("a", days[0], "1", "2024-05-02", "ACTIVE"), ("a", days[0], "1", "2022-12-20", "ACTIVE"), ("b", days[1], "2", "2024-02-01", "ACTIVE")]
+    spark.createDataFrame(rows, "file_name string, file_time timestamp, emp_id string, date string, status string").write.parquet(f"{tmp_path}/in/leave_feed.parquet")
+    for at in days:
+        daily.load_leave_day(spark, f"{tmp_path}/in", f"{tmp_path}/out", at.date())
+    stored = daily.stored_leave(spark, f"{tmp_path}/out", days[1].date()).collect()
+    assert sorted((r.emp_id, str(r.date), r.stored_in) for r in stored) == [
+        (1, "2022-12-20", "archive"), (1, "2024-05-02", "leave"), (2, "2024-02-01", "leave"),
+    ]
