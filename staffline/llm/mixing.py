@@ -70,6 +70,6 @@ def mix(docs: DataFrame, offset: float = 0.37, **shares) -> DataFrame:
 
 
 def mix_of_documents(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: each row as many times as it has copies."""
-    mixed = mix(docs.withColumn("size", n_words()))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
+    """The documents as the mix takes them: each row, with all its columns, as many times as it has copies."""
+    mixed = mix(docs.select("doc_id", "source", n_words().alias("size"), F.struct("*").alias("whole")))
+    return mixed.select("whole", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("whole.*")

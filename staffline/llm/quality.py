@@ -118,6 +118,7 @@ def judge(docs: DataFrame, labels: DataFrame, keep_above: float = 0.5, ids: tupl
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, each row by its own verdict."""
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
-    rejected = judge(rows, labels, ids=("doc_id", "row_number")).where("NOT kept").select("row_number")
-    return rows.join(rejected, "row_number", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct("*").alias("whole")), "rows")
+    named = rows.select("row_number", "whole.doc_id", "whole.text")
+    rejected = judge(named, labels, ids=("doc_id", "row_number")).where("NOT kept").select("row_number")
+    return rows.join(rejected, "row_number", "left_anti").select("whole.*")

@@ -294,8 +294,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             kept = data[~gone].tobytes()
             texts = pa.array([kept[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])], pa.string())
             texts = pc.if_else(batch.column("_null"), pa.scalar(None, pa.string()), texts)
-            yield pa.record_batch({c: texts if c == "text" else batch.column(c) for c in columns})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": texts, "rest": batch.column("rest")})
 
-    columns = docs.columns
-    marked = with_repeats(docs).withColumn("_null", F.col("text").isNull())
-    return marked.mapInArrow(run, docs.schema)
+    # the other columns travel in one, so that none of them can be taken for one of the search
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("rest"))
+    cut = with_repeats(rows).withColumn("_null", F.col("text").isNull()).mapInArrow(run, rows.schema)
+    return cut.select([F.col("rest").getField(c).alias(c) if c in others else c for c in docs.columns])

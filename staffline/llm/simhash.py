@@ -201,7 +201,7 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> D
 
     Of rows with the same id one stays, and a row without an id only where no other has one.
     """
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
-    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words, distance)
-    return rows.join(groups.where("doc_id <> component_id").select("doc_id.row_number"), "row_number", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct("*").alias("whole")), "rows")
+    place = F.struct(F.col("whole.doc_id").isNull().alias("unnamed"), F.col("whole.doc_id").alias("doc_id"), "row_number")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "whole.text"), shingle_words, distance)
+    return rows.join(groups.where("doc_id <> component_id").select("doc_id.row_number"), "row_number", "left_anti").select("whole.*")
