@@ -163,6 +163,35 @@ def parsed_holiday_dates(holidays: DataFrame) -> DataFrame:
     return holidays.select(parse_iso_date("date").alias("date")).where(F.col("date").isNotNull())
 
 
+def leave_spells(leave: DataFrame, holiday_dates: DataFrame) -> DataFrame:
+    """Absences: a person's days in ``leave`` (``emp_id, date``) with nothing but free days between them.
+
+    Free days are weekends and holidays. A calendar tells how many working days have passed up to each
+    date, so two leave days are of one absence if the later one is at most the next working day.
+    """
+    span = leave.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    holidays = holiday_dates.distinct().withColumn("holiday", F.lit(True))
+    works = is_weekday("date") & F.col("holiday").isNull()
+    # one row a day: the calendar doesn't grow with the staff
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = days.join(holidays, "date", "left").select("date", works.cast("int").alias("works"))
+    calendar = calendar.withColumn("passed", F.sum("works").over(upto))
+
+    by_day = Window.partitionBy("emp_id").orderBy("date")
+    placed = leave.select("emp_id", "date").distinct().join(calendar, "date")
+    apart = F.col("passed") - F.col("works") > F.lag("passed").over(by_day)
+    spells = placed.withColumn("opens", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("spell", F.sum("opens").over(by_day))
+    return (
+        spells.groupBy("emp_id", "spell")
+        .agg(
+            F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+            F.count(F.lit(1)).alias("leave_days"), F.sum("works").alias("working_days"),
+        )
+        .drop("spell")
+    )
+
+
 def upcoming_weekday_holidays(holiday_dates: DataFrame, as_of: dt.date) -> Column:
     """Scalar: holiday rows Monday to Friday strictly after ``as_of``, any year, repeats counted."""
     return (

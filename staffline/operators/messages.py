@@ -54,6 +54,24 @@ def flag_words(lists: DataFrame, marked: str = "marked", vocab: str = "vocab") -
     )
 
 
+def _objects(records: DataFrame) -> DataFrame:
+    """Each record with its value's fields as ``m``, null unless the value is one JSON object and nothing else."""
+    # Inside brackets, text after the object makes the array invalid or longer than one. The
+    # generator and its lambda variable keep the optimizer from parsing a value twice.
+    listed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), RECORD_VALUES)
+    alone = F.transform(F.array(listed), lambda values: F.when(F.size(values) == 1, values[0]))
+    return records.select("*", F.explode(alone).alias("m"))
+
+
+def _message_fields() -> dict[str, Column]:
+    """Sender, receiver and text of a parsed value; null where the value has no valid one."""
+    return {
+        "sender_id": lenient_integer("m.sender", "bigint"),
+        "receiver_id": lenient_integer("m.receiver", "bigint"),
+        "msg_text": F.when(F.schema_of_variant("m.message") == "STRING", F.col("m.message").cast("string")),
+    }
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Topic records to typed messages; records without a valid sender, receiver or text drop out.
 
@@ -61,22 +79,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     and nothing else, and its message a JSON string. The record timestamp is the message time.
     """
     extra = [c for c in ("partition", "offset") if c in records.columns]
-    # Inside brackets, text after the object makes the array invalid or longer than one. The
-    # generator and its lambda variable keep the optimizer from parsing a value twice.
-    listed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), RECORD_VALUES)
-    alone = F.transform(F.array(listed), lambda values: F.when(F.size(values) == 1, values[0]))
-    text = F.when(F.schema_of_variant("m.message") == "STRING", F.col("m.message").cast("string"))
-    return (
-        records.select(F.explode(alone).alias("m"), F.col("timestamp").alias("msg_timestamp"), *extra)
-        .select(
-            lenient_integer("m.sender", "bigint").alias("sender_id"),
-            lenient_integer("m.receiver", "bigint").alias("receiver_id"),
-            text.alias("msg_text"),
-            "msg_timestamp",
-            *extra,
-        )
-        .dropna(subset=["sender_id", "receiver_id", "msg_text"])
-    )
+    fields = _message_fields()
+    typed = [value.alias(name) for name, value in fields.items()]
+    return _objects(records).select(*typed, F.col("timestamp").alias("msg_timestamp"), *extra).dropna(subset=list(fields))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that :func:`parse_records` drops, values included, with the ``reasons``."""
+    invalid = zip(("sender_invalid", "receiver_invalid", "message_invalid"), _message_fields().values())
+    broken = F.array_compact(F.array(*[F.when(value.isNull(), name) for name, value in invalid]))
+    reasons = F.when(F.col("m").isNull(), F.array(F.lit("not_json_object"))).otherwise(broken)
+    return _objects(records).select("topic", "partition", "offset", "timestamp", "value", reasons.alias("reasons")).where("size(reasons) > 0")
 
 
 def inline_words(words: DataFrame, limit: int = INLINE_WORD_LIMIT) -> list[str] | None:
@@ -140,6 +153,14 @@ def daily_strike_counts(moderated: DataFrame) -> DataFrame:
     )
 
 
+def strikes_with_resends(moderated: DataFrame) -> DataFrame:
+    """Daily strike counts with messages that were sent again: ``strike_count`` counts each time, ``sent_once`` only the first."""
+    sent = moderated.where("is_flagged").groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("times"))
+    return sent.groupBy(F.col("sender_id").alias("employee_id"), F.to_date("msg_timestamp").alias("day")).agg(
+        F.sum("times").alias("strike_count"), F.count(F.lit(1)).alias("sent_once"), F.max("msg_timestamp").alias("last_strike_at")
+    )
+
+
 def top_offenders(moderated: DataFrame, top: int = 10) -> DataFrame:
     """Senders ranked by flagged messages; ties at the boundary all kept.
 

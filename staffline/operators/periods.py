@@ -500,3 +500,22 @@ def turnover(history: DataFrame) -> DataFrame:
     )
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return months.withColumn("in_post", F.sum(F.col("joined") - F.col("left")).over(upto))
+
+
+def career_moves(history: DataFrame) -> DataFrame:
+    """How often people go from one role to another, and the mean rise in pay.
+
+    Roles are compared without case and outer spaces. A move is two neighbouring periods of a person in
+    different roles; of periods that start on one day the best paid counts.
+    """
+    role = F.lower(F.trim("designation"))
+    periods = history.dropna(subset=["emp_id", "start_date", "designation"]).select("emp_id", "start_date", "salary", role.alias("role"))
+    best = F.min(F.struct(F.col("salary").isNull(), (-F.col("salary")).alias("less"), "role", "salary"))
+    held = periods.groupBy("emp_id", "start_date").agg(best.alias("best")).select("emp_id", "start_date", "best.role", "best.salary")
+    in_order = Window.partitionBy("emp_id").orderBy("start_date")
+    before, pay = F.lag("role").over(in_order), F.lag("salary").over(in_order)
+    moves = held.withColumns({"from_designation": before, "old_salary": pay}).where("from_designation <> role")
+    rise = F.when(F.col("old_salary") > 0, F.col("salary").cast("double") / F.col("old_salary").cast("double") - 1)
+    return moves.groupBy("from_designation", F.col("role").alias("to_designation")).agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("emp_id").alias("people"), F.avg(rise).alias("pay_rise")
+    )

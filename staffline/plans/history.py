@@ -111,3 +111,8 @@ def headcount_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who joined and left per month, and the staff that results."""
     return pr.turnover(history(spark, data_dir))
+
+
+def career_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which roles people move between, and what a move does to their pay."""
+    return pr.career_moves(history(spark, data_dir))

@@ -50,6 +50,12 @@ def load_leave_supersede(spark: SparkSession, data_dir: str, as_of: dt.date = LA
     return lv.superseding_live_leave(leave_runs(spark, data_dir, FIRST_DAY, as_of), as_of)
 
 
+def leave_spells(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
+    """Spells of absence: each person's leave days joined across weekends and holidays."""
+    leave = load_leave_supersede(spark, data_dir, as_of).where((F.col("status") == lv.ACTIVE) & F.col("emp_id").isNotNull())
+    return lv.leave_spells(materialize(leave), holiday_dates(spark, data_dir))
+
+
 def load_leave_prefer_cancelled(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
     """Live table when a same-day cancellation wins over an active application."""
     return live_leave(spark, data_dir, as_of, prefer=lv.CANCELLED)

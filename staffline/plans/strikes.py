@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.operators import messages as msg
 from staffline.operators import periods as pr
@@ -61,3 +62,20 @@ def strike_replay(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY)
 def message_retention(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
     """Messages left after the retention purge of the last settled day."""
     return msg.retained_messages(moderated(spark, data_dir), as_of)
+
+
+def retry_strike_corrections(spark: SparkSession, data_dir: str, as_of: dt.date = LAST_DAY) -> DataFrame:
+    """People with strikes for messages that were sent again: their outcome, and the one with each message counted once."""
+    counts = materialize(msg.strikes_with_resends(moderated(spark, data_dir)).where(F.col("day").between(F.lit(FIRST_DAY), F.lit(as_of))))
+    roles = materialize(pr.current_roles(history(spark, data_dir)))
+    extra = counts.groupBy("employee_id").agg(F.sum(F.col("strike_count") - F.col("sent_once")).alias("extra_strikes")).where("extra_strikes > 0")
+    once = counts.select("employee_id", "day", F.col("sent_once").alias("strike_count"), "last_strike_at")
+
+    def settled(strikes: DataFrame, prefix: str) -> DataFrame:
+        outcome = st.outcomes(st.replay(strikes, roles, FIRST_DAY, as_of))
+        return outcome.select("employee_id", *[F.col(c).alias(prefix + c) for c in ("strike_count", "new_salary", "terminated_on")])
+
+    both = extra.join(settled(counts.drop("sent_once"), ""), "employee_id").join(settled(once, "true_"), "employee_id")
+    return both.select(
+        "employee_id", "extra_strikes", "strike_count", "true_strike_count", "new_salary", "true_new_salary", "terminated_on", "true_terminated_on"
+    )
