@@ -288,10 +288,11 @@ def active_intervals(batches: DataFrame) -> DataFrame:
     )
 
 
-def upsert_headcount_over_days(intervals: DataFrame, last_day) -> DataFrame:
-    """Headcount report after the last day, upserted daily: each designation keeps its last count.
+def headcount_upserts(intervals: DataFrame, last_day) -> DataFrame:
+    """What each day up to ``last_day`` puts into the headcount report: ``designation, active_employee_count, day``.
 
-    Intervals become +1/-1 events per (designation, day); aggregation shrinks
+    A designation appears on days that change its count, unless nobody is left: it then keeps its last
+    one. Intervals become +1/-1 events per (designation, day); aggregation shrinks
     them to at most one row per designation and day before any window.
     """
     counted = intervals.where(
@@ -303,10 +304,17 @@ def upsert_headcount_over_days(intervals: DataFrame, last_day) -> DataFrame:
     ).select("designation", F.col("active_until").alias("day"), F.lit(-1).alias("delta"))
     per_day = plus.unionByName(minus).groupBy("designation", "day").agg(F.sum("delta").alias("delta"))
     running = Window.partitionBy("designation").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = per_day.withColumn("count", F.sum("delta").over(running)).where(F.col("count") >= 1)
-    return counts.groupBy("designation").agg(
-        F.max_by("count", "day").cast("bigint").alias("active_employee_count")
-    )
+    return per_day.select("designation", F.sum("delta").over(running).alias("active_employee_count"), "day").where("active_employee_count >= 1")
+
+
+def latest_headcount(upserts: DataFrame) -> DataFrame:
+    """The report that upserts of many days leave: the last count of each designation."""
+    return upserts.groupBy("designation").agg(F.max_by("active_employee_count", "day").cast("bigint").alias("active_employee_count"))
+
+
+def upsert_headcount_over_days(intervals: DataFrame, last_day) -> DataFrame:
+    """Headcount report after the last day, upserted daily."""
+    return latest_headcount(headcount_upserts(intervals, last_day))
 
 
 def active_headcount(history: DataFrame) -> DataFrame:

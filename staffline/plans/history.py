@@ -28,11 +28,21 @@ def period_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.period_violations(daily_runs(spark, data_dir, "period_feed"))
 
 
-def merge_periods(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
-    """History after merging every day's batch of the span, as a type-2 slowly changing dimension."""
-    return history(spark, data_dir, last_day).select(
-        "emp_id", "designation", "start_date", "end_date", "salary", "status", "processed_date"
-    )
+def merge_periods(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY, root: str | None = None) -> DataFrame:
+    """History after merging every day's batch of the span, as a type-2 slowly changing dimension.
+
+    Each history row is stored once with the days on which it was in the history, which is thus
+    stored as of every day (see :func:`stored_history`).
+    """
+    root = root or new_work_dir(spark, "history")
+    people = timelines.settle_people(staged_periods(spark, data_dir, last_day=last_day))
+    timelines.history_versions(people).write.mode("overwrite").parquet(f"{root}/versions")
+    return stored_history(spark, root, last_day)
+
+
+def stored_history(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """The history after ``day`` of a merged span."""
+    return timelines.history_on(spark.read.parquet(f"{root}/versions"), day)
 
 
 def period_history_changes(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY, root: str | None = None) -> DataFrame:
@@ -70,10 +80,15 @@ def merge_periods_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.merge_history_as_written(staged_once(spark, data_dir))
 
 
-def headcount_report(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
-    """Daily upserted headcount: each designation keeps the count of the last day it was counted."""
-    intervals = pr.active_intervals(staged_once(spark, data_dir, last_day))
-    return pr.upsert_headcount_over_days(intervals, last_day)
+def headcount_report(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY, root: str | None = None) -> DataFrame:
+    """Daily upserted headcount: each designation keeps the count of the last day it was counted.
+
+    The headcount table stores what each day puts into the report, so it can be read as of any day.
+    """
+    path = f"{root or new_work_dir(spark, 'headcount')}/headcount"
+    upserts = pr.headcount_upserts(pr.active_intervals(staged_once(spark, data_dir, last_day)), last_day)
+    upserts.coalesce(1).write.mode("overwrite").parquet(path)
+    return pr.latest_headcount(spark.read.schema(upserts.schema).parquet(path))
 
 
 def headcount_report_drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:

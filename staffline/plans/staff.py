@@ -36,9 +36,12 @@ def load_employees(spark: SparkSession, data_dir: str, table_path: str | None =
     return store_employees(table(spark, data_dir, "staff_feed"), table_path or new_work_dir(spark, "employees"))
 
 
-def employee_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing rows of the daily employee loads that break the table's rules, with reasons."""
-    return sf.employee_quarantine(_typed_staff(spark, data_dir))
+def employee_violations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landing rows of the daily employee loads that break the table's rules, with reasons, as the quarantine table holds them."""
+    rejected = sf.employee_quarantine(_typed_staff(spark, data_dir))
+    path = f"{root or new_work_dir(spark, 'employees')}/employee_quarantine"
+    sinks.replace_partitions(rejected, path, ["processed_date"])
+    return spark.read.schema(rejected.schema).parquet(path).select(rejected.columns)
 
 
 def _store_upload(checked: DataFrame, newest: DataFrame, root: str, name: str, columns: list[str]) -> DataFrame:
