@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffline.operators import periods as pr
 from staffline.operators import timelines
+from staffline.plans import stored_history
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, history, loaded_people, staged_once, staged_periods
-from staffline.session import materialize, new_work_dir
-from staffline.sources import commits, sinks
+from staffline.session import new_work_dir
+from staffline.sources import sinks
 
 
 def stage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +32,12 @@ def merge_periods(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_D
     """History after merging every day's batch of the span, as a type-2 slowly changing dimension.
 
     Each history row is stored once with the days on which it was in the history, which is thus
-    stored as of every day (see :func:`stored_history`).
+    stored as of every day (see :mod:`staffline.plans.stored_history`).
     """
     root = root or new_work_dir(spark, "history")
     people = timelines.settle_people(staged_periods(spark, data_dir, last_day=last_day))
     timelines.history_versions(people).write.mode("overwrite").parquet(f"{root}/versions")
-    return stored_history(spark, root, last_day)
-
-
-def stored_history(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    """The history after ``day`` of a merged span."""
-    return timelines.history_on(spark.read.parquet(f"{root}/versions"), day)
+    return stored_history.after(spark, root, last_day)
 
 
 def period_history_changes(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY, root: str | None = None) -> DataFrame:
@@ -54,27 +49,6 @@ def period_history_changes(spark: SparkSession, data_dir: str, last_day: dt.date
     return spark.read.schema(changes.schema).parquet(path).select(changes.columns)
 
 
-def merge_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows that a day's periods add to the history and remove from it; only people in the batch are read."""
-    people = batch.select("emp_id").distinct()
-    theirs = history.join(people, history["emp_id"].eqNullSafe(people["emp_id"]), "left_semi").select(*pr.HISTORY_COLUMNS)
-    return commits.differences(theirs, pr.merge_day(theirs, batch))
-
-
-def history_as_of(changes: DataFrame, day: dt.date) -> DataFrame:
-    """The history after ``day``, read back from its stored changes."""
-    return commits.net_rows(changes.where(F.col("run_day") <= F.lit(day)).drop("run_day"))
-
-
-def merge_day_again(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> None:
-    """Merge a day's files once more into the history of the day before; its stored changes are replaced."""
-    path = f"{root}/period_changes"
-    changes = spark.read.parquet(path)
-    batch = materialize(staged_periods(spark, data_dir, first_day=day, last_day=day))
-    again = merge_changes(history_as_of(changes, day - dt.timedelta(days=1)), batch)
-    sinks.replace_day(materialize(again.withColumn("run_day", F.lit(day))), path, "run_day", day)
-
-
 def merge_periods_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """History under the original value-based duplicate delete."""
     return pr.merge_history_as_written(staged_once(spark, data_dir))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from staffline.operators import leave as lv
 from staffline.operators import periods as pr
 from staffline.operators import staff as sf
-from staffline.plans.history import merge_changes
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, daily_runs, holiday_dates, leave_runs, staged_periods, table
+from staffline.plans.stored_history import merge_changes
 from staffline.session import materialize, new_work_dir, use_utc
 from staffline.sources import commits, feeds
 

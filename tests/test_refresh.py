@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline.operators import leave as lv
-from staffline.plans import history, leave, refresh
+from staffline.plans import history, leave, refresh, stored_history
 from staffline.plans.inputs import leave_runs, loaded_employees
 from staffline.sources import commits
 from tests.compare import diff, spark_bag
@@ -87,6 +87,6 @@ def test_history_read_back_from_its_changes(spark, root, tmp_path):
     data_dir, day = f"{root}/sf0.001", dt.date(2024, 3, 7)
     changes = history.period_history_changes(spark, data_dir, root=str(tmp_path))
     before = spark_bag(changes)
-    assert spark_bag(history.history_as_of(changes, day)) == spark_bag(history.merge_periods(spark, data_dir, day))
-    history.merge_day_again(spark, data_dir, str(tmp_path), day)
+    assert spark_bag(stored_history.history_as_of(changes, day)) == spark_bag(history.merge_periods(spark, data_dir, day))
+    stored_history.merge_day_again(spark, data_dir, str(tmp_path), day)
     assert spark_bag(spark.read.parquet(f"{tmp_path}/period_changes").select(changes.columns)) == before
