@@ -23,7 +23,7 @@ from staffline.operators import strikes as st
 from staffline.operators import timelines
 from staffline.plans.daily import HISTORY_SCHEMA, LADDER_SCHEMA, LEDGER_SCHEMA
 from staffline.plans.inputs import FIRST_DAY, LAST_DAY, moderated, staged_periods
-from staffline.session import materialize, new_work_dir, use_utc
+from staffline.session import new_work_dir, use_utc
 from staffline.sources import sinks
 
 STATE = {"periods": HISTORY_SCHEMA, "ledger": LEDGER_SCHEMA, "ladder": LADDER_SCHEMA}
@@ -40,8 +40,16 @@ def start_state(spark: SparkSession, root: str, day_before: dt.date) -> None:
 
 def land_inputs(spark: SparkSession, data_dir: str, root: str, first_day: dt.date, last_day: dt.date) -> None:
     """Store the staged periods and moderated messages from the first day on, each day in its own partition."""
+    land_periods(spark, data_dir, root, first_day, last_day)
+    land_messages(spark, data_dir, root, first_day)
+
+
+def land_periods(spark: SparkSession, data_dir: str, root: str, first_day: dt.date, last_day: dt.date) -> None:
     staged = staged_periods(spark, data_dir, first_day=first_day, last_day=last_day)
     sinks.replace_partitions(staged.withColumn("day", F.col("processed_date")), f"{root}/batches", ["day"])
+
+
+def land_messages(spark: SparkSession, data_dir: str, root: str, first_day: dt.date) -> None:
     messages = msg.retained_messages(moderated(spark, data_dir), first_day)
     sinks.replace_partitions(messages.withColumn("day", F.to_date("msg_timestamp")), f"{root}/messages", ["day"])
 
@@ -92,14 +100,14 @@ def settle_day(spark: SparkSession, root: str, day: dt.date, batches: DataFrame,
             done.result()
 
 
-def settle_span(spark: SparkSession, root: str, last_day: dt.date) -> None:
+def settle_span(spark: SparkSession, root: str, last_day: dt.date, messages: DataFrame) -> None:
     """Settle all stored days up to ``last_day`` at once, from an empty history and ledger.
 
     ``people`` then tells the state after every day. That of the last two days is stored as
     the daily settlement stores it, which can so repeat the last day or go on with the next.
     """
     batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{root}/batches").drop("day")
-    counts = msg.daily_strike_counts(stored_messages(spark, root).where(F.col("day") <= F.lit(last_day)))
+    counts = msg.daily_strike_counts(messages.where(F.col("day") <= F.lit(last_day)))
     timelines.settle_people(batches, counts).write.mode("overwrite").parquet(f"{root}/people")
     for day in (last_day - dt.timedelta(days=1), last_day):
         restore_day(spark, root, day)
@@ -135,12 +143,15 @@ def settle_workforce_days(
 ) -> DataFrame:
     """Employment history after settling every day of the span in order, dismissals included.
 
-    Strikes are counted from the stored messages; those dated before the last day then go.
+    Strikes are counted from stored messages. Those of the whole span are only kept for that; the message
+    table gets what the retention of the last day leaves.
     """
     use_utc(spark)
     root = root or new_work_dir(spark, "settlement")
-    land_inputs(spark, data_dir, root, first_day, last_day)
-    settle_span(spark, root, last_day)
-    kept = materialize(stored_messages(spark, root).where(F.col("day") >= F.lit(last_day)))
-    kept.write.mode("overwrite").partitionBy("day").parquet(f"{root}/messages")
+    span = new_work_dir(spark, "settled-messages")
+    land_periods(spark, data_dir, root, first_day, last_day)
+    land_messages(spark, data_dir, span, first_day)
+    messages = stored_messages(spark, span)
+    settle_span(spark, root, last_day, messages)
+    sinks.replace_partitions(messages.where(F.col("day") >= F.lit(last_day)), f"{root}/messages", ["day"])
     return sinks.read_snapshot(spark, root, "periods", last_day, schema=HISTORY_SCHEMA)
