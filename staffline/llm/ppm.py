@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.spread import map_groups, stored
-from staffline.llm.texts import LOWER, flat, mix, ragged_sum, slice_hashes, squeezed, text_chunks, unsqueezed, word_bounds
+from staffline.llm.texts import LOWER, flat, mix, ragged_sum, release_memory, slice_hashes, squeezed, text_chunks, unsqueezed, word_bounds
 
 #: Bytes of context.
 DEPTH = 6
@@ -22,8 +22,12 @@ DEPTH = 6
 SHARE = 2.0**-11
 #: A part builds its trie in so many pieces, one after another, to hold less at once.
 PIECES = 4
-#: Text of a parcel: long enough that its documents share most of their words.
-PARCEL_BYTES = 4_000_000
+#: Text of a parcel: long enough that its documents share most of their words and contexts.
+PARCEL_BYTES = 32_000_000
+#: Text of a parcel that is worked on at once.
+PIECE_BYTES = 4_000_000
+#: Codes that parcels ask of a part, about.
+PART_CODES = 2_000_000
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -38,9 +42,8 @@ def streams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte to predict behind its context, as one integer, and the offsets of each text's."""
-    codes = np.zeros(max(0, len(data) - DEPTH), np.uint64)
-    for k in range(DEPTH + 1):
-        codes |= data[k : k + len(codes)].astype(np.uint64) << np.uint64(8 * (DEPTH - k))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    codes = np.ndarray(max(0, len(data) - DEPTH), ">u8", padded, strides=(1,)).astype(np.uint64) >> np.uint64(8 * (7 - DEPTH))
     own = np.ones(len(data), bool)
     own[(offsets[:-1, None] + np.arange(DEPTH)).ravel()] = False
     return codes[own[DEPTH:]], offsets - DEPTH * np.arange(len(offsets))
@@ -148,11 +151,33 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _vocabulary(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word hashes, the place of every word among them, and how many words each text has, its end included."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, ends of texts included, and how many each text has."""
     starts, ends, bounds = word_bounds(data, offsets)
-    words = np.insert(slice_hashes(data, starts, ends), bounds[1:], END)
-    return *np.unique(words, return_inverse=True), np.diff(bounds) + 1
+    return np.insert(slice_hashes(data, starts, ends), bounds[1:], END), np.diff(bounds) + 1
+
+
+def _new(keys: np.ndarray) -> np.ndarray:
+    """Which of the sorted keys differ from the one before."""
+    return np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+
+
+def _code_uses(codes: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, and how often each is ``learnt``. That mark is sorted along as a code's last bit."""
+    marked = np.sort(codes << np.uint64(1) | learnt.astype(np.uint64))
+    starts = np.flatnonzero(_new(marked >> np.uint64(1)))
+    uses = np.add.reduceat((marked & np.uint64(1)).astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
+    return marked[starts] >> np.uint64(1), uses
+
+
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of several such arrays, and the sums of their uses."""
+    keys = np.sort(np.concatenate([k for k, _ in counted]))
+    keys = keys[_new(keys)]
+    uses = np.zeros(len(keys), np.int64)
+    for own, n in counted:
+        uses[np.searchsorted(keys, own)] += n
+    return keys, uses
 
 
 def _parcels(docs: DataFrame) -> DataFrame:
@@ -161,23 +186,28 @@ def _parcels(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcel = TaskContext.get().partitionId() << 32
         for batch in text_chunks(batches, size=PARCEL_BYTES):
-            data, offsets = streams(batch.column("text").to_pylist())
-            learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            codes, cuts = grams(data, offsets)
-            codes, place = np.unique(codes, return_inverse=True)
-            code_uses = np.bincount(place[np.repeat(learnt, np.diff(cuts))], minlength=len(codes))
-            vocabulary, place, tokens = _vocabulary(data, offsets)
-            uses = np.bincount(place[np.repeat(learnt, tokens)], minlength=len(vocabulary))
+            texts, lengths, codes, words = [], [], [], []
+            for piece in text_chunks(iter([batch]), size=PIECE_BYTES):
+                data, offsets = streams(piece.column("text").to_pylist())
+                learnt = ~piece.column("held_out").to_numpy(zero_copy_only=False)
+                own, cuts = grams(data, offsets)
+                codes.append(_code_uses(own, np.repeat(learnt, np.diff(cuts))))
+                own, tokens = _words(data, offsets)
+                distinct, place = np.unique(own, return_inverse=True)
+                words.append((distinct, np.bincount(place[np.repeat(learnt, tokens)], minlength=len(distinct))))
+                texts.append(squeezed(data))
+                lengths.append(squeezed(np.diff(offsets)))
+            (codes, code_uses), (words, uses) = _merged(codes), _merged(words)
             yield pa.record_batch({
                 "parcel": [parcel], "doc_ids": _one_list(batch.column("doc_id")), "held_out": _one_list(batch.column("held_out")),
-                "stream": [squeezed(data)], "offsets": _one_list(pa.array(offsets)), "codes": [squeezed(codes)], "code_uses": [squeezed(code_uses)],
-                "words": [vocabulary.tobytes()], "uses": [uses.astype("<i8").tobytes()],
+                "texts": [texts], "lengths": [lengths], "n_codes": [len(codes)], "codes": [squeezed(codes)], "code_uses": [squeezed(code_uses)],
+                "words": [words.tobytes()], "uses": [uses.astype("<i8").tobytes()],
             })
             parcel += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"parcel long, doc_ids array<{kind}>, held_out array<boolean>, stream binary, offsets array<long>, codes binary, code_uses binary, words binary, uses binary"
-    return docs.mapInArrow(run, columns)
+    columns = f"parcel long, doc_ids array<{kind}>, held_out array<boolean>, texts array<binary>, lengths array<binary>, n_codes long"
+    return docs.mapInArrow(run, f"{columns}, codes binary, code_uses binary, words binary, uses binary")
 
 
 def _tally(parcels: DataFrame, count: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -197,21 +227,19 @@ def _tally(parcels: DataFrame, count: Callable[[np.ndarray, np.ndarray, int], tu
     return parcels.select("codes", "code_uses").mapInArrow(run, "length long, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n"))
 
 
-def _common(parcels: DataFrame) -> list[Common]:
-    """The contexts with more than ``SHARE`` of all parcels' codes, and the bytes after them.
+def _common(parcels: DataFrame, asked: int) -> list[Common]:
+    """The contexts with more than ``SHARE`` of the ``asked`` codes of all parcels, and the bytes after them.
 
     A context with that share has at least half of it in parcels where it has half the
     share or more, so only those are summed. There are no more than ``2 / SHARE`` of a length.
     """
 
     def often(codes: np.ndarray, uses: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        contexts, n = np.unique(_ending(codes, length) >> np.uint64(8), return_counts=True)
+        contexts, n = np.unique(np.sort(_ending(codes, length) >> np.uint64(8)), return_counts=True)
         kept = n >= len(codes) * SHARE / 2
         return contexts[kept], n[kept]
 
-    found = _tally(parcels, often).toPandas()
-    asked = found["n"][found["length"] == 0].sum()
-    found = found[found["n"] >= asked * SHARE / 2]
+    found = _tally(parcels, often).where(F.col("n") >= asked * SHARE / 2).toPandas()
     contexts = [np.sort(found["key"][found["length"] == k].to_numpy(np.int64).view(np.uint64)) for k in range(DEPTH + 1)]
 
     def after(codes: np.ndarray, uses: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -299,6 +327,17 @@ def _word_totals(parcels: DataFrame, bits: int) -> DataFrame:
     return map_groups(asked, "part", answer, "parcel long, part long, totals binary, distinct long, tokens long", rows=1)
 
 
+def _text_scores(own: np.ndarray, cuts: np.ndarray, codes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The sum of the scores of each text's ``own`` codes, which lie between ``cuts``; ``codes`` are sorted and have them all."""
+    order = np.argsort(own)
+    ranked = own[order]
+    new = _new(ranked)
+    found = scores[np.searchsorted(codes, ranked[new])]
+    values = np.empty(len(own))
+    values[order] = np.repeat(found, np.diff(np.append(np.flatnonzero(new), len(own))))
+    return ragged_sum(values, cuts)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``, ``held_out``) by a model of those that aren't held out.
 
@@ -311,32 +350,39 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     parcels = stored(_parcels(docs), "parcels")
-    bits = max(4, (parcels.count() // 4).bit_length())
-    common = _common(parcels)
+    asked = parcels.agg(F.coalesce(F.sum("n_codes"), F.lit(0))).first()[0]
+    bits = max(4, (asked // PART_CODES).bit_length())
+    common = _common(parcels, asked)
     totals = stored(_word_totals(parcels, bits), "word-totals")
-    tokens, distinct = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    tokens_learnt, distinct = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     answers = totals.groupBy("parcel").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).getField("totals").alias("totals"))
     likely = _code_scores(parcels, common, bits).groupBy("parcel").agg(F.sort_array(F.collect_list(F.struct("part", "scores"))).getField("scores").alias("scores"))
-    whole = np.log10(tokens + 0.5 * (distinct + 1))
+    whole = np.log10(tokens_learnt + 0.5 * (distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = {c: batch.column(c)[row] for c in batch.schema.names}
-                data, offsets = unsqueezed(batch.column("stream").slice(row, 1), np.uint8)[0], get["offsets"].values.to_numpy()
-                codes, ends = grams(data, offsets)
-                codes, place = np.unique(codes, return_inverse=True)
+                codes = unsqueezed(batch.column("codes").slice(row, 1), np.uint64)[0]
                 scores = np.zeros(len(codes))
                 scores[np.argsort(_dealt(codes, common) >> np.uint64(64 - bits), kind="stable")] = unsqueezed(get["scores"].values, "<f4")[0]
-                score = ragged_sum(scores[place], ends) / np.log(10)
-                _, place, n = _vocabulary(data, offsets)
+                score, words, n = [], [], []
+                for k in range(len(get["texts"])):
+                    data, lengths = unsqueezed(get["texts"].values.slice(k, 1), np.uint8)[0], unsqueezed(get["lengths"].values.slice(k, 1), np.int64)[0]
+                    offsets = np.concatenate([[0], np.cumsum(lengths)])
+                    score.append(_text_scores(*grams(data, offsets), codes, scores))
+                    own, tokens = _words(data, offsets)
+                    words.append(own)
+                    n.append(tokens)
+                place, n = np.unique(np.concatenate(words), return_inverse=True)[1], np.concatenate(n)
                 seen = np.frombuffer(b"".join(get["totals"].as_py()), "<i8")[place]
                 cuts = np.concatenate([[0], np.cumsum(n)])
                 yield pa.record_batch({
                     "doc_id": get["doc_ids"].values, "held_out": get["held_out"].values, "n_tokens": n, "n_known": ragged_sum((seen > 0).astype(np.int64), cuts),
-                    "train_tokens": np.full(len(n), tokens), "base_score": ragged_sum(np.log10(seen + 0.5), cuts) - n * whole, "score": score,
+                    "train_tokens": np.full(len(n), tokens_learnt), "base_score": ragged_sum(np.log10(seen + 0.5), cuts) - n * whole, "score": np.concatenate(score) / np.log(10),
                 })
+                release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = parcels.drop("codes", "code_uses", "words", "uses").join(answers, "parcel").join(likely, "parcel")
+    joined = parcels.drop("n_codes", "code_uses", "words", "uses").join(answers, "parcel").join(likely, "parcel")
     return joined.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
