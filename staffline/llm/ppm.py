@@ -327,15 +327,23 @@ def _word_totals(parcels: DataFrame, bits: int) -> DataFrame:
     return map_groups(asked, "part", answer, "parcel long, part long, totals binary, distinct long, tokens long", rows=1)
 
 
-def _text_scores(own: np.ndarray, cuts: np.ndarray, codes: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The sum of the scores of each text's ``own`` codes, which lie between ``cuts``; ``codes`` are sorted and have them all."""
-    order = np.argsort(own)
-    ranked = own[order]
-    new = _new(ranked)
-    found = scores[np.searchsorted(codes, ranked[new])]
-    values = np.empty(len(own))
-    values[order] = np.repeat(found, np.diff(np.append(np.flatnonzero(new), len(own))))
-    return ragged_sum(values, cuts)
+def _places(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the places of hashes among these sorted, distinct ones, which must have them all.
+
+    As hashes are spread evenly, the leading bits of one lead to its place or just before it.
+    """
+    shift = np.uint64(63 - min(40, len(hashes).bit_length()))
+    starts = np.concatenate([[0], np.cumsum(np.bincount((hashes >> shift).astype(np.int64), minlength=int(2**64 >> int(shift))))])
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = starts[(wanted >> shift).astype(np.int64)]
+        live = np.flatnonzero(hashes[at] != wanted) if len(at) else at
+        while len(live):
+            at[live] += 1
+            live = live[hashes[at[live]] != wanted[live]]
+        return at
+
+    return find
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -366,16 +374,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 codes = unsqueezed(batch.column("codes").slice(row, 1), np.uint64)[0]
                 scores = np.zeros(len(codes))
                 scores[np.argsort(_dealt(codes, common) >> np.uint64(64 - bits), kind="stable")] = unsqueezed(get["scores"].values, "<f4")[0]
+                hashes = mix(codes)
+                order = np.argsort(hashes)
+                find, scores = _places(hashes[order]), scores[order]
                 score, words, n = [], [], []
                 for k in range(len(get["texts"])):
                     data, lengths = unsqueezed(get["texts"].values.slice(k, 1), np.uint8)[0], unsqueezed(get["lengths"].values.slice(k, 1), np.int64)[0]
                     offsets = np.concatenate([[0], np.cumsum(lengths)])
-                    score.append(_text_scores(*grams(data, offsets), codes, scores))
+                    own, ends = grams(data, offsets)
+                    score.append(ragged_sum(scores[find(mix(own))], ends))
                     own, tokens = _words(data, offsets)
                     words.append(own)
                     n.append(tokens)
-                place, n = np.unique(np.concatenate(words), return_inverse=True)[1], np.concatenate(n)
-                seen = np.frombuffer(b"".join(get["totals"].as_py()), "<i8")[place]
+                vocabulary = np.sort(np.concatenate(words))
+                find, n = _places(vocabulary[_new(vocabulary)]), np.concatenate(n)
+                totals_of = np.frombuffer(b"".join(get["totals"].as_py()), "<i8")
+                seen = np.concatenate([totals_of[find(own)] for own in words])
                 cuts = np.concatenate([[0], np.cumsum(n)])
                 yield pa.record_batch({
                     "doc_id": get["doc_ids"].values, "held_out": get["held_out"].values, "n_tokens": n, "n_known": ragged_sum((seen > 0).astype(np.int64), cuts),
