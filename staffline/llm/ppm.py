@@ -354,7 +354,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     prediction by partial matching. Tokens are the words and one end. A null text is
     empty and has only the end; a null ``held_out`` counts as false; repeated rows count
     and are scored each; without training texts all bytes are equally likely. The model
-    knows every context of the training texts, however rare.
+    knows every context of the training texts, however rare. A text longer than a parcel
+    is scored whole, in a parcel of its own.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     parcels = stored(_parcels(docs), "parcels")

@@ -156,6 +156,7 @@ def test_scores_know_what_a_large_corpus_has_once(monkeypatch, spark):
     common, rare = " ".join(rng.choices(words, k=3000)), "Quixotic zephyrs vex my jumbled fjords"
     texts = [(i, common, False) for i in range(250)] + [(250, rare, False), (251, rare, True), (252, "", None)]
     monkeypatch.setattr(ppm, "PARCEL_BYTES", 500_000)
+    monkeypatch.setattr(ppm, "PIECE_BYTES", 100_000)
     got = {r.doc_id: r.score for r in ppm.score_documents(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()}
     codes, cuts = ppm.grams(*ppm.streams([common.encode(), rare.encode(), b""]))
     levels = ppm.build_levels(codes, np.repeat([250, 1, 1], np.diff(cuts)))
