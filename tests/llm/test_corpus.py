@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_entries_of_many_chunks_of_text_are_sent_together():
+    rng = random.Random(4)
+    texts = [" ".join(made_up_words(rng, 1000)) for _ in range(400)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    (held,) = repeats._gathered(iter([batch]))
+    assert len(held) > 1
+    _, ids, starts, counts, rows = (np.concatenate(c) for c in zip(*held))
+    assert (ids == rows).all() and counts.sum() == sum(len(t) - 49 for t in texts)
+    assert (starts[np.flatnonzero(np.diff(ids, prepend=-1))] == 0).all()
+
+
 def test_repeated_strings_match_brute_force(docs, rows, empty):
     seen: set[bytes] = set()
     expected = {}
