@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from staffline.llm import bpe, mixing, packing, passages, ppm, quality, repeats, sharding, simhash, sketches, token_files
 from staffline.llm.boosting import fit
-from staffline.llm.run_index import RunIndex
+from staffline.llm.run_index import RunIndex, _ranks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, start int, n long, seed string"
@@ -92,6 +92,14 @@ def test_run_index_steps_to_the_first_suffix():
         assert at[0] == next(k for k, s in enumerate(suffixes) if s.startswith(b"banana"[6 - start :]))
 
 
+@pytest.mark.parametrize("top", [6, 2**62])
+def test_ranks_of_keys_with_and_without_room_for_places(top):
+    keys = np.array([5, 0, 6, 5, 0, 3], np.uint64)
+    order, ranks = _ranks(keys, top)
+    assert keys[order].tolist() == [0, 0, 3, 5, 5, 6] and sorted(order.tolist()) == list(range(6))
+    assert ranks.tolist() == [2, 0, 3, 2, 0, 1]
+
+
 def test_near_duplicates_match_brute_force(docs, rows, empty):
     prints = {}
     for i, text, *_ in rows:
