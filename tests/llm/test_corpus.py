@@ -240,6 +240,25 @@ def test_word_by_word_ids_are_the_tokenizer_s():
     assert [np.frombuffer(b, "<u4").tolist() for b in bpe.WordEncoder(path)(texts)] == [e.ids for e in whole]
 
 
+def test_words_that_texts_repeat_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encode = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    encode.known = Counted()
+    texts = ["a few words " * 500, "words a few " * 500]
+    assert encode(texts) == encode._encode(texts)
+    assert encode.known.lookups < 20
+
+
 def test_packing_fills_sequences_without_gaps(monkeypatch, docs, empty):
     monkeypatch.setattr(packing, "GROUP", 20)
     placed = packing.packed_documents(docs, room=256).collect()
