@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -240,6 +241,22 @@ def test_word_by_word_ids_are_the_tokenizer_s():
     assert [np.frombuffer(b, "<u4").tolist() for b in bpe.WordEncoder(path)(texts)] == [e.ids for e in whole]
 
 
+def test_word_sums_take_room_for_one_piece_of_a_parcel():
+    rng = np.random.default_rng(2)
+    kinds = np.sort(rng.integers(0, 2**64, 1000, np.uint64))
+    pieces = [kinds[rng.integers(0, 1000, 200_000)] for _ in range(10)]
+    pieces[0][:1000] = kinds
+    totals, tokens = np.arange(1000), [np.array([150_000, 50_000])] * 10
+    seen = np.searchsorted(kinds, np.concatenate(pieces)).reshape(-1, 50_000)
+    texts = lambda x: np.stack([x[0::4] + x[1::4] + x[2::4], x[3::4]], 1).ravel()
+    tracemalloc.start()
+    known, base = ppm._word_sums(pieces, tokens, totals)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (known == texts((seen > 0).sum(1))).all() and np.allclose(base, texts(np.log10(seen + 0.5).sum(1)))
+    assert peak < 12_000_000, peak
+
+
 def test_words_that_texts_repeat_are_looked_up_once():
     class Counted(dict):
         lookups = 0
