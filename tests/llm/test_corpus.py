@@ -370,6 +370,25 @@ def test_short_passages_with_many_edits_are_found(spark):
     assert found >= 190, found
 
 
+def test_links_of_a_common_seed_grow_with_its_documents():
+    links = lambda n: len(passages.link_seeds(np.zeros(n, np.uint32), np.arange(n), np.zeros(n, np.int32))[0])
+    assert links(20) == 190 and links(400) == 399
+    places = passages.picked_places(np.zeros(300, np.int64), np.arange(300), np.full(300, 7, np.uint64))
+    assert places.tolist() == [0, 299]
+    assert not len(passages.picked_places(np.zeros(1, np.int64), np.array([5]), np.array([7], np.uint64)))
+
+
+def test_a_passage_that_very_many_texts_have_is_found_behind_its_halves(monkeypatch, spark):
+    rng = random.Random(7)
+    new, whole = lambda: made_up_words(rng, 40), made_up_words(rng, 90)
+    halves = [[*new(), *whole[:45], *new()], [*new(), *whole[45:], *new()]]
+    for most in (passages.PLACES, 10):
+        monkeypatch.setattr(passages, "PLACES", most)
+        covered = covered_words(spark, [*halves, *([*new(), *whole, *new()] for _ in range(40))])
+        assert not covered[0] | covered[1] | covered[2]
+        assert all(covered[i] == set(range(40, 130)) for i in range(3, 42))
+
+
 def test_rows_with_equal_or_no_ids_are_judged_each(spark):
     rng = random.Random(6)
     long, other = " ".join(made_up_words(rng, 80)), " ".join(made_up_words(rng, 80))
